@@ -352,6 +352,22 @@ FROM g GROUP BY uuid, vid
 """
 
 
+def approx_session_duration_quantiles(sessions: DataFrame,
+                                      qs: tuple = (0.5, 0.9, 0.99),
+                                      accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles of session length in minute boundaries.
+
+    ``percentile_approx`` keeps a bounded sketch per task (rank error about
+    1/accuracy) and merges them, so the whole table is summarised without
+    sorting it.
+    """
+    d = minute_boundaries(F.col("session_start"), F.col("session_end"))
+    est = sessions.agg(F.percentile_approx(d, list(qs), accuracy).alias("v"))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("d"))
+    return (est.select(F.explode(pairs).alias("p"))
+            .select(F.col("p.q").alias("q"), F.col("p.d").cast("bigint").alias("duration_minutes")))
+
+
 def _one_interval_per_id(sessions: DataFrame) -> DataFrame:
     return (sessions.groupBy("session_id")
             .agg(F.min("uuid").alias("uuid"), F.min("session_start").alias("session_start"),
@@ -489,5 +505,9 @@ def peak_concurrent_sessions_job(spark, base_dir):
     return peak_concurrent_sessions(_sessions(spark, base_dir))
 
 
+def approx_session_duration_quantiles_job(spark, base_dir):
+    return approx_session_duration_quantiles(_sessions(spark, base_dir))
+
+
 def inter_session_gaps_job(spark, base_dir):
     return inter_session_gaps(_sessions(spark, base_dir))
