@@ -108,18 +108,19 @@ def _bucket_of(col: Column, bounds: Sequence[int]) -> Column:
     return build(0, len(bounds))
 
 
-def range_bounds(df: DataFrame, col: str, n_ranges: int = 256) -> list[int]:
-    """Approximate quantile bounds of an integer column (one small job)."""
+def range_bounds(df: DataFrame, col: str, n_ranges: int = 256) -> list:
+    """Approximate quantile bounds of a numeric column (one small job)."""
     if n_ranges <= 1:
         return []
     probs = [i / n_ranges for i in range(1, n_ranges)]
     row = df.agg(F.percentile_approx(col, probs, 10000).alias("q")).first()
     qs = row["q"] if row is not None and row["q"] is not None else []
-    return sorted(set(int(v) for v in qs))
+    return sorted(set(v for v in qs if v is not None))
 
 
 def global_numbering(keys_and_counts: DataFrame, key: str, count: str,
-                     bounds: Sequence[int] | None = None, name: str = "_base") -> DataFrame:
+                     bounds: Sequence | None = None, name: str = "_base",
+                     total: str | None = None) -> DataFrame:
     """For one row per ``key`` with a row ``count``, add ``name`` = the total
     count of all smaller keys (an exclusive prefix sum in key order).
 
@@ -134,14 +135,50 @@ def global_numbering(keys_and_counts: DataFrame, key: str, count: str,
     data = keys_and_counts.withColumn(r, _bucket_of(F.col(key), bounds))
     totals = data.groupBy(r).agg(F.sum(count).alias("_total"))
     # One row per range: the window over all ranges is bounded by len(bounds)+1.
-    totals = totals.withColumn("_range_offset", F.coalesce(F.sum("_total").over(
-        Window.orderBy(r).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    totals = (totals
+              .withColumn("_range_offset", F.coalesce(F.sum("_total").over(
+                  Window.orderBy(r).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("_all", F.sum("_total").over(Window.partitionBy())))
     w = Window.partitionBy(r).orderBy(key)
     data = data.withColumn("_in_range", F.coalesce(
         F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (data.join(F.broadcast(totals.select(r, "_range_offset")), r)
-            .withColumn(name, (F.col("_range_offset") + F.col("_in_range")).cast("bigint"))
-            .drop(r, "_in_range", "_range_offset"))
+    out = (data.join(F.broadcast(totals.select(r, "_range_offset", "_all")), r)
+           .withColumn(name, (F.col("_range_offset") + F.col("_in_range")).cast("bigint")))
+    if total is not None:
+        out = out.withColumn(total, F.col("_all").cast("bigint"))
+    return out.drop(r, "_in_range", "_range_offset", "_all")
+
+
+def rank_positions(df: DataFrame, value: str, tie: str, name: str,
+                   total: str | None = None) -> DataFrame:
+    """Position 1..N of every row in the order ``(value, tie)``, with ``tie``
+    unique and non-null; optionally the row count N as ``total``.
+
+    The rows before each distinct ``value`` come from a prefix sum over the
+    distinct values (:func:`global_numbering`); the position among rows of
+    an equal value is numbered in ranges of ``tie``, so even one value held
+    by most rows is split over many tasks.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    before = global_numbering(counts, value, "_c", name="_before", total=total)
+    tie_bounds = range_bounds(df, tie)
+    numbered = number_within_key(df, value, [F.col(tie)], _bucket_of(F.col(tie), tie_bounds),
+                                 "_within")
+    keep = [value, "_before"] + ([total] if total else [])
+    return (numbered.join(before.select(*keep), value)
+            .withColumn(name, F.col("_before") + F.col("_within"))
+            .drop("_before", "_within"))
+
+
+def ntile_of(position: str, total: str, n: int) -> Column:
+    """``ntile(n)`` from a 1-based position and the row count: groups differ
+    in size by at most one, the larger ones first."""
+    p, t = F.col(position), F.col(total)
+    q = F.floor(t / n)
+    r = t - q * n
+    edge = r * (q + 1)
+    return (F.when(p <= edge, F.floor((p - 1) / (q + 1)) + 1)
+            .otherwise(r + F.floor((p - edge - 1) / q) + 1)).cast("int")
 
 
 def add_global_session_id(sessionized: DataFrame, key: str = "uuid",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from campaignlens.functions.labels import year_month_label
+from campaignlens.operators.sequencing import ntile_of, rank_positions
 from campaignlens.sources.tables import Tables
 
 FIRST_SALE = "first_sale"
@@ -408,6 +409,53 @@ GROUP BY 1, 2
 """
 
 
+def rfm_segments(purchases: DataFrame, revenue: DataFrame, as_of: str = "2022-04-01") -> DataFrame:
+    """Recency, frequency and monetary quintile scores per buyer.
+
+    Scores come from positions in a distributed sort (no single-partition
+    window): buyers ordered by the metric, ties by uuid, are cut into five
+    groups whose sizes differ by at most one, larger groups first; 5 marks
+    the most recent, most frequent and highest-spending group.
+    """
+    buys = purchases.where(F.col("uuid").isNotNull())
+    per_buyer = (buys.groupBy("uuid")
+                 .agg(F.datediff(F.lit(as_of).cast("date"), F.max("date_sk")).cast("int")
+                      .alias("recency_days"),
+                      F.count_distinct("purchase_id").alias("frequency")))
+    charges = (revenue.where(F.col("price_eu").isNotNull())
+               .groupBy("purchase_id").agg(F.sum("price_eu").alias("amount")))
+    spend = (buys.select("uuid", "purchase_id").distinct().join(charges, "purchase_id")
+             .groupBy("uuid").agg(F.sum("amount").alias("monetary")))
+    base = (per_buyer.join(spend, "uuid", "left")
+            .withColumn("monetary", F.coalesce("monetary", F.lit(0)).cast("decimal(28,2)"))
+            .withColumn("_neg_recency", -F.col("recency_days")))
+    scored = base
+    for metric, score in (("_neg_recency", "r_score"), ("frequency", "f_score"),
+                          ("monetary", "m_score")):
+        scored = (rank_positions(scored, metric, "uuid", "_pos", total="_n")
+                  .withColumn(score, ntile_of("_pos", "_n", 5))
+                  .drop("_pos", "_n"))
+    return scored.select("uuid", "recency_days", "frequency", "monetary",
+                         "r_score", "f_score", "m_score")
+
+
+RFM_SEGMENTS_SQL = """
+WITH b AS (SELECT uuid, CAST(DATE '2022-04-01' - max(date_sk) AS INTEGER) AS recency_days,
+                  CAST(count(DISTINCT purchase_id) AS BIGINT) AS frequency
+           FROM purchases WHERE uuid IS NOT NULL GROUP BY uuid),
+c AS (SELECT purchase_id, sum(price_eu) AS amount FROM revenue WHERE price_eu IS NOT NULL GROUP BY 1),
+m AS (SELECT p.uuid, sum(c.amount) AS monetary
+      FROM (SELECT DISTINCT uuid, purchase_id FROM purchases WHERE uuid IS NOT NULL) p
+      JOIN c USING (purchase_id) GROUP BY 1),
+x AS (SELECT b.*, CAST(coalesce(m.monetary, 0) AS DECIMAL(28,2)) AS monetary FROM b LEFT JOIN m USING (uuid))
+SELECT uuid, recency_days, frequency, monetary,
+       CAST(ntile(5) OVER (ORDER BY recency_days DESC, uuid) AS INTEGER) AS r_score,
+       CAST(ntile(5) OVER (ORDER BY frequency, uuid) AS INTEGER) AS f_score,
+       CAST(ntile(5) OVER (ORDER BY monetary, uuid) AS INTEGER) AS m_score
+FROM x
+"""
+
+
 # --------------------------------------------------------------------------
 # jobs over a folder of tables
 
@@ -475,3 +523,8 @@ def registration_to_purchase_conversion_job(spark: SparkSession, base_dir: str)
 def cohort_purchase_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return cohort_purchase_retention(t.users, t.purchases)
+
+
+def rfm_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return rfm_segments(t.purchases, t.revenue)
