@@ -75,9 +75,29 @@ def conversion_type(parsed: Column) -> Column:
     return F.coalesce(parsed["type_of_conversion"], parsed["type_of_registration"])
 
 
+def spread(event_log: DataFrame) -> DataFrame:
+    """Spread an input read in fewer partitions than the session has cores.
+
+    JSON parsing is the costly step; a table stored as a handful of large
+    row groups would otherwise be parsed by a handful of tasks.  Inputs that
+    already arrive in many partitions (any large table) are left as they are.
+    """
+    cores = event_log.sparkSession.sparkContext.defaultParallelism
+    if event_log.rdd.getNumPartitions() < cores:
+        return event_log.repartition(cores)
+    return event_log
+
+
 def with_parsed(event_log: DataFrame, alias: str = "_p") -> DataFrame:
-    """Add the parsed payload struct as column ``alias``."""
-    return event_log.withColumn(alias, parse_payload(F.col("event_payload")))
+    """Add the parsed payload struct as column ``alias``, parsed once.
+
+    The struct is produced by a one-element ``explode``: a filter on it
+    cannot be pushed below the generator, so Catalyst never copies the
+    parse into the filter and each payload is tokenised exactly once.
+    """
+    others = [c for c in event_log.columns]
+    return spread(event_log).select(
+        *others, F.explode(F.array(parse_payload(F.col("event_payload")))).alias(alias))
 
 
 def typed_events(event_log: DataFrame, keep_received_at: bool = True) -> DataFrame:
@@ -85,28 +105,30 @@ def typed_events(event_log: DataFrame, keep_received_at: bool = True) -> DataFra
 
     Rows whose payload is not a JSON object are dropped (see
     :func:`payload_problem` for the quarantine).  Text fields are kept exactly
-    as sent; a missing key and a JSON null both give null.
+    as sent; a missing key and a JSON null both give null.  The small ``meta``
+    object is read with one ``json_tuple`` pass.
     """
     p = F.col("_p")
-    meta = F.from_json(p["meta"], META_SCHEMA, _options())
-    cols = [
+    meta_fields = [f.name for f in META_SCHEMA.fields]
+    usable = with_parsed(event_log).where(is_usable(p))
+    keep = ["received_at"] if keep_received_at else []
+    flat = usable.select(
+        *keep,
         to_user_id(p["uuid"]).alias("uuid"),
         to_event_time(p["created_at"]).alias("created_at"),
         p["name"].alias("name"),
         p["campaign_name"].alias("campaign_name"),
         p["campaign_channel"].alias("campaign_channel"),
-        meta["app_name"].alias("app_name"),
-        meta["os_version"].alias("os_version"),
-        meta["country"].alias("country"),
-        meta["latitude"].try_cast("double").alias("latitude"),
-        meta["longitude"].try_cast("double").alias("longitude"),
         conversion_type(p).alias("type_of_conversion"),
-    ]
-    if keep_received_at:
-        cols.append(F.col("received_at"))
-    return (with_parsed(event_log)
-            .where(is_usable(p))
-            .select(*cols))
+        F.json_tuple(p["meta"], *meta_fields).alias(*[f"_m_{f}" for f in meta_fields]))
+    return flat.select(
+        "uuid", "created_at", "name", "campaign_name", "campaign_channel",
+        F.col("_m_app_name").alias("app_name"),
+        F.col("_m_os_version").alias("os_version"),
+        F.col("_m_country").alias("country"),
+        F.col("_m_latitude").try_cast("double").alias("latitude"),
+        F.col("_m_longitude").try_cast("double").alias("longitude"),
+        "type_of_conversion", *keep)
 
 
 def meta_map(event_log: DataFrame) -> DataFrame:
