@@ -80,8 +80,11 @@ def spread(event_log: DataFrame) -> DataFrame:
 
     JSON parsing is the costly step; a table stored as a handful of large
     row groups would otherwise be parsed by a handful of tasks.  Inputs that
-    already arrive in many partitions (any large table) are left as they are.
+    already arrive in many partitions (any large table) and streams are left
+    as they are.
     """
+    if event_log.isStreaming:
+        return event_log
     cores = event_log.sparkSession.sparkContext.defaultParallelism
     if event_log.rdd.getNumPartitions() < cores:
         return event_log.repartition(cores)
