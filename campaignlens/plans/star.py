@@ -429,12 +429,16 @@ def rfm_segments(purchases: DataFrame, revenue: DataFrame, as_of: str = "2022-04
     base = (per_buyer.join(spend, "uuid", "left")
             .withColumn("monetary", F.coalesce("monetary", F.lit(0)).cast("decimal(28,2)"))
             .withColumn("_neg_recency", -F.col("recency_days")))
-    scored = base
+    # Each ranking reads its input three times (counts, bounds, numbering);
+    # writing every stage to the checkpoint folder keeps the three rankings
+    # from recomputing the per-buyer aggregates and each other.
+    scored = base.checkpoint()
     for metric, score in (("_neg_recency", "r_score"), ("frequency", "f_score"),
                           ("monetary", "m_score")):
         scored = (rank_positions(scored, metric, "uuid", "_pos", total="_n")
                   .withColumn(score, ntile_of("_pos", "_n", 5))
-                  .drop("_pos", "_n"))
+                  .drop("_pos", "_n")
+                  .checkpoint())
     return scored.select("uuid", "recency_days", "frequency", "monetary",
                          "r_score", "f_score", "m_score")
 
