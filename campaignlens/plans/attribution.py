@@ -540,7 +540,7 @@ TIME_DECAY_ATTRIBUTION_SQL = _window_credit_sql("pow(2.0, -d / 7.0)")
 # model-based attribution
 
 START, CONVERSION, NULL_STATE = "(start)", "(conversion)", "(null)"
-MAX_STATES = 5000
+MAX_STATES = 500
 
 
 def channel_transitions(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -626,10 +626,16 @@ def markov_channel_attribution(events: DataFrame) -> DataFrame:
     """
     spark = events.sparkSession
     counts_df, buyers = channel_transitions(events)
-    rows = counts_df.limit(MAX_STATES * MAX_STATES + 1).collect()
-    if len(rows) > MAX_STATES * MAX_STATES:
-        raise ValueError("channel vocabulary too large for the transition matrix")
-    counts = [(r["src"], r["dst"], int(r["n"])) for r in rows]
+    counts_df = counts_df.persist()
+    n_states = (counts_df.select(F.col("src").alias("s"))
+                .unionByName(counts_df.select(F.col("dst").alias("s"))).distinct().count())
+    if n_states > MAX_STATES:
+        counts_df.unpersist()
+        raise ValueError(f"{n_states} channel states exceed the transition-matrix bound "
+                         f"of {MAX_STATES}")
+    # At most MAX_STATES**2 aggregated pairs reach the driver.
+    counts = [(r["src"], r["dst"], int(r["n"])) for r in counts_df.collect()]
+    counts_df.unpersist()
     n_buyers = buyers.count()
     effects = removal_effects(counts) if counts else {START: 0.0}
     channel_effects = {c: e for c, e in effects.items() if c != START}
