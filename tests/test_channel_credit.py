@@ -1,6 +1,7 @@
 """Markov and Shapley channel credit on small hand-built event rows with
-answers worked out by hand or by brute force, and the approximate event
-reports against their exact counterparts."""
+answers worked out by hand or by brute force, and the approximate reports
+(distinct counts, heavy-hitter campaigns, duration quantiles) against exact
+answers."""
 
 from __future__ import annotations
 
@@ -11,7 +12,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from campaignlens.functions.time import minute_boundaries
 from campaignlens.plans import attribution as A
+from campaignlens.plans import sessions as SE
 from campaignlens.plans import events as E
 from campaignlens.sources import events as ev
 from campaignlens.sources.tables import Tables
@@ -96,3 +99,33 @@ def test_approx_counts_within_error(spark, folder):
     assert set(est_days) == set(exact_days)
     for day, n in exact_days.items():
         assert abs(est_days[day] - n) <= max(2, 0.05 * n)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_campaigns_report_heavy_hitters(spark, folder):
+    typed = ev.typed_events(Tables(spark, sf_dir(folder)).event_log)
+    counts = {r["campaign_name"]: r["n"] for r in
+              typed.groupBy("campaign_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    got = {r["campaign_name"]: r["est_nr_events"] for r in E.approx_top_campaigns(typed).collect()}
+    for name, n in counts.items():
+        if name is not None and n >= 0.01 * total:
+            assert name in got
+        if name is None or n < 0.005 * total:
+            assert name not in got
+    for name, est in got.items():
+        assert est == counts[name]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_session_duration_quantiles_within_rank_error(spark, folder):
+    table = Tables(spark, sf_dir(folder)).sessions
+    durations = sorted(r[0] for r in table.select(
+        minute_boundaries(F.col("session_start"), F.col("session_end")).alias("d"))
+        .where(F.col("d").isNotNull()).collect())
+    n = len(durations)
+    for r in SE.approx_session_duration_quantiles(table).collect():
+        v = r["duration_minutes"]
+        at_most = sum(1 for d in durations if d <= v) / n
+        below = sum(1 for d in durations if d < v) / n
+        assert below <= r["q"] + 0.001 and at_most >= r["q"] - 0.001
