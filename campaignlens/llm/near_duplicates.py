@@ -11,7 +11,9 @@ chosen ones of both, and it avoids empty partitions that fit any document.
 P depends on a band of sizes; sets near the end of a band also join the next.
 
 Equal sets form one class and only its first document takes part.  In a large
-bucket of one signature every member is first compared with one other.  The
+bucket of one signature every member is first compared with one other.  Before
+shingles are compared, a sketch of one byte per cell rules out most pairs that
+cannot link: sets that differ in d shingles differ in at most d cells.  The
 members that this leaves in different components get a second, independent
 set of signatures, and only pairs from different components that share both
 are compared.  So copies never expand into all pairs, and no pair is lost.
@@ -28,9 +30,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.config import shared_dir
 from campaignlens.llm.components import connected_components
-from campaignlens.llm.texts import read_documents, slices, split_words
+from campaignlens.llm.texts import read_documents, slices, split_words, stored
 
 SHINGLE = 5
 BAND = 3
@@ -122,8 +123,34 @@ def _batches(source: DataFrame, schema: str, make) -> DataFrame:
     return source.mapInArrow(run, schema)
 
 
+def sketches(offsets: np.ndarray, hashes: np.ndarray) -> list[bytes]:
+    """For each set, one byte for every cell of its hashes: the sum of the cell.
+
+    A set has as many cells as the power of two up to its size.  Adding up
+    neighbours gives the sketch with half as many.
+    """
+    sizes = np.diff(offsets)
+    bits = np.log2(np.maximum(sizes, 1)).astype(np.int64)
+    cells = np.concatenate([[0], np.cumsum(1 << bits)])
+    shift = np.repeat(64 - bits, sizes).astype(np.uint64)
+    at = np.where(shift < 64, hashes >> np.minimum(shift, np.uint64(63)), np.uint64(0)).astype(np.int64)
+    total = np.bincount(at + np.repeat(cells[:-1], sizes), (mix(hashes) & np.uint64(255)).astype(float), cells[-1])
+    data = (total.astype(np.int64) & 255).astype(np.uint8).tobytes()
+    return [data[a:b] for a, b in zip(cells[:-1].tolist(), cells[1:].tolist())]
+
+
+def may_link(x: bytes, y: bytes, total: int) -> bool:
+    """False if sets with these sketches and ``total`` shingles together cannot link."""
+    x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    while len(x) > len(y):
+        x = x[::2] + x[1::2]
+    while len(y) > len(x):
+        y = y[::2] + y[1::2]
+    return 9 * int(np.count_nonzero(x != y)) <= total
+
+
 def _summaries(texts: DataFrame) -> DataFrame:
-    """``id``, ``n``, ``digest`` and ``signatures`` of every text."""
+    """``id``, ``n``, ``digest``, ``signatures`` and ``sketch`` of every text."""
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         offsets, hashes = shingle_sets(batch.column(1))
         owner, signature = signatures(offsets, hashes)
@@ -132,9 +159,10 @@ def _summaries(texts: DataFrame) -> DataFrame:
         digests = [xxhash.xxh3_128_digest(hashes[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:])]
         return pa.record_batch(
             [batch.column(0), pa.array(np.diff(offsets)), pa.array(digests, pa.binary()),
-             pa.ListArray.from_arrays(pa.array(lists), pa.array(signature[order].view(np.int64)))],
-            names=["id", "n", "digest", "signatures"])
-    return _batches(texts, "id bigint, n bigint, digest binary, signatures array<bigint>", make)
+             pa.ListArray.from_arrays(pa.array(lists), pa.array(signature[order].view(np.int64))),
+             pa.array(sketches(offsets, hashes), pa.binary())],
+            names=["id", "n", "digest", "signatures", "sketch"])
+    return _batches(texts, "id bigint, n bigint, digest binary, signatures array<bigint>, sketch binary", make)
 
 
 def _sets(texts: DataFrame) -> DataFrame:
@@ -147,15 +175,16 @@ def _sets(texts: DataFrame) -> DataFrame:
     return _batches(texts, "id bigint, hashes binary", make)
 
 
-def _second_signatures(sets: DataFrame) -> DataFrame:
+def _second_signatures(texts: DataFrame) -> DataFrame:
     """``id`` and ``second``: signatures after hashing the shingles anew."""
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [np.sort(mix(np.frombuffer(s, np.uint64) ^ FACTORS[2])) for s in batch.column(1).to_pylist()]
-        offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
-        owner, signature = signatures(offsets, np.concatenate(sets))
+        offsets, hashes = shingle_sets(batch.column(1))
+        anew = mix(hashes ^ FACTORS[2])
+        anew = [np.sort(anew[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+        owner, signature = signatures(offsets, np.concatenate(anew))
         return pa.record_batch([batch.column(0).take(pa.array(owner)), pa.array(signature.view(np.int64))],
                                names=["id", "second"])
-    return _batches(sets, "id bigint, second bigint", make)
+    return _batches(texts, "id bigint, second bigint", make)
 
 
 def _bucket_pairs(rows: DataFrame) -> DataFrame:
@@ -200,23 +229,37 @@ def _bucket_pairs(rows: DataFrame) -> DataFrame:
             .mapInArrow(run, "a bigint, b bigint, signature bigint"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, summaries: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` that share at least 80 % of their shingles."""
+    def rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [may_link(x, y, n) for x, y, n in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            for x, y in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 shared = int((y[at] == x).sum())
                 linked.append(100 * shared >= 80 * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    def joined(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+        left, right = (rows.select(F.col("id").alias(i), *[F.col(c).alias(c + i) for c in rows.columns if c != "id"])
+                       for i in ("a", "b"))
+        return pairs.join(left, "a").join(right, "b")
 
-    left = sets.select(F.col("id").alias("a"), F.col("hashes").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("hashes").alias("y"))
-    near = F.expr("5 * least(octet_length(x), octet_length(y)) >= 4 * greatest(octet_length(x), octet_length(y))")
-    return (pairs.join(left, "a").join(right, "b").where(near).select("a", "b", "x", "y")
-            .mapInArrow(compare, "a bigint, b bigint"))
+    sizes = joined(pairs, summaries.select("id", "n")).where(
+        "5 * least(na, nb) >= 4 * greatest(na, nb)").select("a", "b")
+    likely = stored(joined(sizes, summaries.select("id", "n", "sketch"))
+                    .select("a", "b", "sketcha", "sketchb", F.expr("na + nb").alias("total"))
+                    .mapInArrow(rule_out, "a bigint, b bigint"), "likely-pairs")
+    wanted = stored(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "likely-documents")
+    sets = stored(_sets(texts.join(wanted, "id", "left_semi")), "shingle-sets")
+    return stored(joined(likely, sets).select("a", "b", "hashesa", "hashesb")
+                  .mapInArrow(compare, "a bigint, b bigint"), "links")
 
 
 def near_duplicate_components(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -227,35 +270,32 @@ def near_duplicate_components(documents: DataFrame, key: str = "doc_id", text: s
     empty and blank texts link with nothing.  Rows that repeat a key are one
     document with several texts: what links to one of them links to the key.
     """
-    shared_dir(documents.sparkSession)
     texts = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
-    summaries = _summaries(texts).checkpoint()
-    classes = summaries.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    copies = (summaries.drop("signatures").join(classes.where("copies > 1"), "digest")
-              .select(F.col("id").alias("a"), F.col("first").alias("b")))
-    firsts = summaries.join(classes.select(F.col("digest"), F.col("first").alias("id")), ["digest", "id"], "left_semi")
-    found = _bucket_pairs(firsts.select(F.explode("signatures").alias("signature"), "id")).where("a != b").checkpoint()
-
-    pairs = found.select("a", "b").distinct()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = _sets(texts.join(wanted, "id", "left_semi")).checkpoint()
-    links = _links(pairs, sets).checkpoint()
-    components = connected_components(links).checkpoint()
+    summaries = stored(_summaries(texts), "shingle-summaries")
+    classes = stored(summaries.where("n > 0").groupBy("digest").agg(
+        F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1"), "classes")
+    copies = stored(summaries.select("id", "digest").join(classes, "digest")
+                    .select(F.col("id").alias("a"), F.col("first").alias("b")).where("a != b"), "copies")
+    firsts = summaries.select("id", "signatures").join(copies.select(F.col("a").alias("id")), "id", "left_anti")
+    found = stored(_bucket_pairs(firsts.select(F.explode("signatures").alias("signature"), "id"))
+                   .where("a != b"), "bucket-pairs")
+    links = _links(found.select("a", "b").distinct(), summaries, texts)
+    components = stored(connected_components(links), "components")
 
     # Large buckets whose members are still in several components.
     members = found.where("signature is not null").select("signature", F.explode(F.array("a", "b")).alias("id")).distinct()
     named = members.join(components.withColumnRenamed("vertex", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     mixed = named.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_ = named.join(mixed.select("signature"), "signature", "left_semi")
-    second = _second_signatures(sets.join(open_.select("id").distinct(), "id", "left_semi"))
-    again = open_.join(second, "id").select(F.xxhash64("signature", "second").alias("both"), "id", "component").checkpoint()
+    open_ = stored(named.join(mixed.select("signature"), "signature", "left_semi"), "open-buckets")
+    second = _second_signatures(texts.join(stored(open_.select("id").distinct(), "open-documents"), "id", "left_semi"))
+    again = stored(open_.join(second, "id").select(
+        F.xxhash64("signature", "second").alias("both"), "id", "component"), "second-buckets")
     split = again.groupBy("both").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     again = again.join(split.select("both"), "both", "left_semi")
     other = again.select("both", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = (again.join(other, "both").where("component < other").select(F.col("id").alias("a"), "b").distinct())
-    every = links.unionByName(_links(rest, sets)).unionByName(copies)
-    final = connected_components(every)
+    rest = again.join(other, "both").where("component < other").select(F.col("id").alias("a"), "b").distinct()
+    final = connected_components(links.unionByName(_links(rest, summaries, texts)).unionByName(copies))
     return (summaries.select("id", "n").join(final.withColumnRenamed("vertex", "id"), "id", "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from campaignlens.config import fresh_output_dir
+
 SLICE_BYTES = 16 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -18,6 +20,17 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the cluster's shared folder and read back.
+
+    This cuts the lineage, and since a written table has a known size, Spark
+    sends it to all tasks in a later join only if it is small.
+    """
+    target = fresh_output_dir(rows.sparkSession, name)
+    rows.write.parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
 def tokenizer_json(path: str | None = None) -> str:
     """The tokenizer definition as text, from ``path`` or the folder TOKENIZER_DIR.
 
