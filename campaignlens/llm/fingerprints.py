@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BINS = 256
+BINS = 512
 BITS = 4
 SHINGLE = 5
 PROBES = 16

@@ -8,6 +8,8 @@ partitions, and each set only needs signatures for one partition more than it
 may differ in.  Taking the partitions with the most shingles keeps the rule
 exact, because the fullest partition that two sets share is then among the
 chosen ones of both, and it avoids empty partitions that fit any document.
+Any other order of partitions by content does as well, so those that a sample
+shows to be common, such as parts of a passage many documents quote, come last.
 P depends on a band of sizes; sets near the end of a band also join the next.
 
 Equal sets form one class and only its first document takes part.  In a large
@@ -15,7 +17,7 @@ bucket of one signature every member is first compared with one other.  Before
 shingles are compared, a sketch of one byte per cell rules out most pairs that
 cannot link: sets that differ in d shingles differ in at most d cells.  The
 members that this leaves in different components get a second, independent
-set of signatures, and only pairs from different components that share both
+set of signatures, and those of different components that share one of these
 are compared.  So copies never expand into all pairs, and no pair is lost.
 """
 
@@ -36,6 +38,7 @@ from campaignlens.llm.texts import read_documents, slices, split_words, stored
 SHINGLE = 5
 BAND = 3
 LARGE_BUCKET = 16
+MOST_COMMON = 500_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                     0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -70,22 +73,35 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], np.cumsum(sizes)]), np.concatenate([*sets, np.zeros(0, np.uint64)])
 
 
-def signatures(offsets: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of shingle sets, as ``(index of the set, signature)``."""
+NONE_COMMON = np.zeros(0, np.uint64)
+
+
+def signatures(offsets: np.ndarray, hashes: np.ndarray, common: np.ndarray = NONE_COMMON,
+               every: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of shingle sets, as ``(index of the set, signature)``.
+
+    ``common`` lists signatures to avoid, in ascending order; with ``every``,
+    each filled partition gives one.
+    """
     sizes = np.diff(offsets)
     found = []
     level, low, high = 0, 1, BAND + 1
     while low * 4 <= sizes.max(initial=0) * 5:
         members = np.flatnonzero((sizes * 5 >= low * 4) & (sizes < high) & (sizes > 0))
         if len(members):
-            found.append(_level_signatures(level, max(1, high // 3), high - 1, members, offsets, hashes))
+            found.append(_level_signatures(level, max(1, high // 3), high - 1, members, offsets, hashes,
+                                           common, every))
         level, low, high = level + 1, high, high * BAND
     owner, signature = zip(*found) if found else ([np.zeros(0, np.int64)], [np.zeros(0, np.uint64)])
     return np.concatenate(owner), np.concatenate(signature)
 
 
 def _level_signatures(level: int, partitions: int, largest: int, members: np.ndarray,
-                      offsets: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                      offsets: np.ndarray, hashes: np.ndarray, common: np.ndarray,
+                      every: bool) -> tuple[np.ndarray, np.ndarray]:
+    def sign(part: np.ndarray, content: np.ndarray) -> np.ndarray:
+        return mix(content + mix(part.astype(np.uint64) + np.uint64((level + 1) << 40)) * FACTORS[1])
+
     sizes = np.diff(offsets)[members]
     wanted = (sizes + np.minimum(sizes * 5 // 4, largest)) // 9 + 1
     owner = np.repeat(np.arange(len(members)), sizes)
@@ -97,22 +113,24 @@ def _level_signatures(level: int, partitions: int, largest: int, members: np.nda
     content = np.add.reduceat(mix(own), starts)
     cell = cell[starts]
     owner, part = cell // partitions, cell % partitions
-    order = np.lexsort((-part, -count, owner))
-    owner, part, count, content = owner[order], part[order], count[order], content[order]
+    signature = sign(part, content)
+    if every:
+        return members[owner], signature
+    avoid = (common[np.minimum(np.searchsorted(common, signature), len(common) - 1)] == signature
+             if len(common) else np.zeros(len(signature), bool))
+    order = np.lexsort((-part, -count, avoid, owner))
+    owner, part, signature = owner[order], part[order], signature[order]
     filled = np.bincount(owner, minlength=len(members))
     rank = np.arange(len(owner)) - np.repeat(np.cumsum(filled) - filled, filled)
     chosen = rank < wanted[owner]
-    owner, part, content = owner[chosen], part[chosen], content[chosen]
+    owner, part, signature = owner[chosen], part[chosen], signature[chosen]
     more_owner, more_part = [], []
     for i in np.flatnonzero(filled < wanted).tolist():  # these also need empty partitions
         empty = np.setdiff1d(np.arange(partitions), part[owner == i])[::-1][:wanted[i] - filled[i]]
         more_owner += [i] * len(empty)
         more_part += empty.tolist()
-    owner = np.append(owner, np.array(more_owner, np.int64))
-    part = np.append(part, np.array(more_part, np.int64))
-    content = np.append(content, np.zeros(len(more_part), np.uint64))
-    place = mix(part.astype(np.uint64) + np.uint64((level + 1) << 40))
-    return members[owner], mix(content + place * FACTORS[1])
+    blank = sign(np.array(more_part, np.int64), np.zeros(len(more_part), np.uint64))
+    return members[np.append(owner, np.array(more_owner, np.int64))], np.append(signature, blank)
 
 
 def _batches(source: DataFrame, schema: str, make) -> DataFrame:
@@ -149,11 +167,25 @@ def may_link(x: bytes, y: bytes, total: int) -> bool:
     return 9 * int(np.count_nonzero(x != y)) <= total
 
 
+def _common_signatures(texts: DataFrame) -> np.ndarray:
+    """The signatures most often found in a tenth of the documents, at most ``MOST_COMMON``."""
+    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
+        _, signature = signatures(*shingle_sets(batch.column(1)), every=True)
+        return pa.record_batch([pa.array(signature.view(np.int64))], names=["signature"])
+
+    found = _batches(texts.where(F.pmod(F.xxhash64("id"), F.lit(10)) == 0), "signature bigint", make)
+    top = (found.groupBy("signature").count().where("count >= 3")
+           .orderBy(F.desc("count"), "signature").limit(MOST_COMMON).toArrow())
+    return np.sort(top["signature"].to_numpy().view(np.uint64))
+
+
 def _summaries(texts: DataFrame) -> DataFrame:
     """``id``, ``n``, ``digest``, ``signatures`` and ``sketch`` of every text."""
+    common = texts.sparkSession.sparkContext.broadcast(_common_signatures(texts))
+
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         offsets, hashes = shingle_sets(batch.column(1))
-        owner, signature = signatures(offsets, hashes)
+        owner, signature = signatures(offsets, hashes, common.value)
         order = np.argsort(owner, kind="stable")
         lists = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(batch)))]).astype(np.int32)
         digests = [xxhash.xxh3_128_digest(hashes[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:])]
@@ -287,14 +319,13 @@ def near_duplicate_components(documents: DataFrame, key: str = "doc_id", text: s
     named = members.join(components.withColumnRenamed("vertex", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     mixed = named.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_ = stored(named.join(mixed.select("signature"), "signature", "left_semi"), "open-buckets")
-    second = _second_signatures(texts.join(stored(open_.select("id").distinct(), "open-documents"), "id", "left_semi"))
-    again = stored(open_.join(second, "id").select(
-        F.xxhash64("signature", "second").alias("both"), "id", "component"), "second-buckets")
-    split = again.groupBy("both").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    again = again.join(split.select("both"), "both", "left_semi")
-    other = again.select("both", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = again.join(other, "both").where("component < other").select(F.col("id").alias("a"), "b").distinct()
+    left = stored(named.join(mixed.select("signature"), "signature", "left_semi")
+                  .select("id", "component").distinct(), "open-documents")
+    again = stored(_second_signatures(texts.join(left, "id", "left_semi")).join(left, "id"), "second-buckets")
+    split = again.groupBy("second").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    again = again.join(split.select("second"), "second", "left_semi")
+    other = again.select("second", F.col("id").alias("b"), F.col("component").alias("other"))
+    rest = again.join(other, "second").where("component < other").select(F.col("id").alias("a"), "b").distinct()
     final = connected_components(links.unionByName(_links(rest, summaries, texts)).unionByName(copies))
     return (summaries.select("id", "n").join(final.withColumnRenamed("vertex", "id"), "id", "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
