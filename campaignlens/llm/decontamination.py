@@ -84,12 +84,12 @@ class Items:
         with np.errstate(over="ignore"):
             offsets, self.hashes = word_hashes(pa.array(texts, pa.string()))
             size = np.diff(offsets)
-            some = size > 0
+            some = size >= RUN
             self.ids, self.starts, self.sizes = np.array(ids, np.int64)[some], offsets[:-1][some], size[some]
             # Walks are as long as the items of a class allow: 2**c to 2**(c + 1) words.
             self.classes = np.log2(np.maximum(self.sizes, 1)).astype(np.int64)
             rows = [(h, c, o) for s, n, c in zip(self.starts, self.sizes, self.classes)
-                    for o, h in enumerate(runs(self._padded(s, n)).tolist())]
+                    for o, h in enumerate(runs(self.hashes[s:s + n]).tolist())]
             table = np.unique(np.array(rows, np.uint64).reshape(-1, 3), axis=0)
             self.runs, self.run_class, self.run_offset = (
                 table[:, 0], table[:, 1].astype(np.int64), table[:, 2].astype(np.int64))
@@ -102,11 +102,6 @@ class Items:
                 orders = np.argsort(keys, axis=1, kind="stable")
                 self.keys[c] = np.take_along_axis(keys, orders, 1), members[orders]
 
-    def _padded(self, start: int, n: int) -> np.ndarray:
-        """An item's words; items under three words end in blanks, as texts do."""
-        words = self.hashes[start:start + n]
-        return words if n >= RUN else np.append(words, np.zeros(RUN - n, np.uint64))
-
 
 def walk_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, size_class: int) -> np.ndarray:
     """Keys of the windows that begin at ``starts``: repeats by windows."""
@@ -167,8 +162,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     """Every benchmark item that a whole document contains.
 
     Returns ``key``, ``item_id`` and ``edits``, the words that differ, one
-    row per document row and item.  Null or blank texts and items match
-    nothing.  Keys are 64-bit integers.  The items are searched in blocks of
+    row per document row and item.  Null or blank texts, and items of
+    fewer than three words, match nothing.  Keys are 64-bit integers.  The items are searched in blocks of
     about ``ITEMS_PER_BLOCK``, so what a task holds does not grow with the
     benchmark.
     """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens.config import fresh_output_dir
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
