@@ -23,7 +23,7 @@ BUCKETS = 1 << 15
 TRAIN_DOCS_PER_LANGUAGE = 5_000
 SMOOTHING = 0.5
 UNKNOWN = "und"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=1)

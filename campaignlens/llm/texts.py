@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens.config import fresh_output_dir
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -56,6 +56,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: int = 1,
         cuts = np.flatnonzero(np.diff(group)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(a, b - a)
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
