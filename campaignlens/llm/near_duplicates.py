@@ -17,8 +17,8 @@ bucket of one signature every member is first compared with one other.  Before
 shingles are compared, a sketch of one byte per cell rules out most pairs that
 cannot link: sets that differ in d shingles differ in at most d cells.  The
 members that this leaves in different components get a second, independent
-set of signatures, and those of different components that share one of these
-are compared.  So copies never expand into all pairs, and no pair is lost.
+set of signatures, the rarest first, and those of different components that
+share one of these early enough are compared.  So copies never expand into all pairs, and no pair is lost.
 """
 
 from __future__ import annotations
@@ -73,15 +73,17 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], np.cumsum(sizes)]), np.concatenate([*sets, np.zeros(0, np.uint64)])
 
 
-NONE_COMMON = np.zeros(0, np.uint64)
+NONE_COMMON = np.zeros((2, 0), np.uint64)
 
 
 def signatures(offsets: np.ndarray, hashes: np.ndarray, common: np.ndarray = NONE_COMMON,
                every: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of shingle sets, as ``(index of the set, signature)``.
 
-    ``common`` lists signatures to avoid, in ascending order; with ``every``,
-    each filled partition gives one.
+    ``common`` has the signatures to avoid in its first row, ascending, and how
+    often they are found in its second; the rarest are taken first.  With
+    ``every``, each filled partition gives a signature.  Those of one set are
+    returned in the order in which they are taken.
     """
     sizes = np.diff(offsets)
     found = []
@@ -116,8 +118,10 @@ def _level_signatures(level: int, partitions: int, largest: int, members: np.nda
     signature = sign(part, content)
     if every:
         return members[owner], signature
-    avoid = (common[np.minimum(np.searchsorted(common, signature), len(common) - 1)] == signature
-             if len(common) else np.zeros(len(signature), bool))
+    avoid = np.zeros(len(signature), np.uint64)
+    if common.shape[1]:
+        at = np.minimum(np.searchsorted(common[0], signature), common.shape[1] - 1)
+        avoid = np.where(common[0][at] == signature, common[1][at], avoid)
     order = np.lexsort((-part, -count, avoid, owner))
     owner, part, signature = owner[order], part[order], signature[order]
     filled = np.bincount(owner, minlength=len(members))
@@ -167,21 +171,32 @@ def may_link(x: bytes, y: bytes, total: int) -> bool:
     return 9 * int(np.count_nonzero(x != y)) <= total
 
 
-def _common_signatures(texts: DataFrame) -> np.ndarray:
-    """The signatures most often found in a tenth of the documents, at most ``MOST_COMMON``."""
+def hashed_anew(offsets: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same sets under a second, independent hash."""
+    anew = mix(hashes ^ FACTORS[2])
+    parts = [np.sort(anew[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+    return offsets, np.concatenate([*parts, np.zeros(0, np.uint64)])
+
+
+def _common_signatures(texts: DataFrame, anew: bool = False) -> np.ndarray:
+    """The signatures most often found in ``texts`` and their counts, at most ``MOST_COMMON``."""
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, signature = signatures(*shingle_sets(batch.column(1)), every=True)
+        sets = shingle_sets(batch.column(1))
+        _, signature = signatures(*(hashed_anew(*sets) if anew else sets), every=True)
         return pa.record_batch([pa.array(signature.view(np.int64))], names=["signature"])
 
-    found = _batches(texts.where(F.pmod(F.xxhash64("id"), F.lit(10)) == 0), "signature bigint", make)
+    found = _batches(texts, "signature bigint", make)
     top = (found.groupBy("signature").count().where("count >= 3")
            .orderBy(F.desc("count"), "signature").limit(MOST_COMMON).toArrow())
-    return np.sort(top["signature"].to_numpy().view(np.uint64))
+    signature, count = (top[c].to_numpy().view(np.uint64) for c in ("signature", "count"))
+    order = np.argsort(signature)
+    return np.stack([signature[order], count[order]])
 
 
 def _summaries(texts: DataFrame) -> DataFrame:
     """``id``, ``n``, ``digest``, ``signatures`` and ``sketch`` of every text."""
-    common = texts.sparkSession.sparkContext.broadcast(_common_signatures(texts))
+    common = texts.sparkSession.sparkContext.broadcast(
+        _common_signatures(texts.where(F.pmod(F.xxhash64("id"), F.lit(10)) == 0)))
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         offsets, hashes = shingle_sets(batch.column(1))
@@ -208,15 +223,24 @@ def _sets(texts: DataFrame) -> DataFrame:
 
 
 def _second_signatures(texts: DataFrame) -> DataFrame:
-    """``id`` and ``second``: signatures after hashing the shingles anew."""
+    """``id`` and ``second``: signatures after hashing the shingles anew.
+
+    ``rank`` is the place of a signature among those of its set and ``n`` the
+    size of the set.  Sets that link differ in at most a ninth of their sizes'
+    sum, so the first signature they share has no higher rank in either.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(_common_signatures(texts, anew=True))
+
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        offsets, hashes = shingle_sets(batch.column(1))
-        anew = mix(hashes ^ FACTORS[2])
-        anew = [np.sort(anew[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-        owner, signature = signatures(offsets, np.concatenate(anew))
-        return pa.record_batch([batch.column(0).take(pa.array(owner)), pa.array(signature.view(np.int64))],
-                               names=["id", "second"])
-    return _batches(texts, "id bigint, second bigint", make)
+        offsets, hashes = hashed_anew(*shingle_sets(batch.column(1)))
+        owner, signature = signatures(offsets, hashes, common.value)
+        order = np.argsort(owner, kind="stable")
+        owner, signature = owner[order], signature[order]
+        rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        return pa.record_batch([batch.column(0).take(pa.array(owner)), pa.array(signature.view(np.int64)),
+                                pa.array(rank), pa.array(np.diff(offsets)[owner])],
+                               names=["id", "second", "rank", "n"])
+    return _batches(texts, "id bigint, second bigint, rank bigint, n bigint", make)
 
 
 def _bucket_pairs(rows: DataFrame) -> DataFrame:
@@ -324,9 +348,13 @@ def near_duplicate_components(documents: DataFrame, key: str = "doc_id", text: s
     again = stored(_second_signatures(texts.join(left, "id", "left_semi")).join(left, "id"), "second-buckets")
     split = again.groupBy("second").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     again = again.join(split.select("second"), "second", "left_semi")
-    other = again.select("second", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = again.join(other, "second").where("component < other").select(F.col("id").alias("a"), "b").distinct()
-    final = connected_components(links.unionByName(_links(rest, summaries, texts)).unionByName(copies))
+    other = again.select("second", F.col("id").alias("b"), F.col("component").alias("other"),
+                         F.col("rank").alias("other_rank"), F.col("n").alias("other_n"))
+    rest = again.join(other, "second").where(
+        "component < other and 9 * greatest(rank, other_rank) <= n + other_n "
+        "and 5 * least(n, other_n) >= 4 * greatest(n, other_n)").select(F.col("id").alias("a"), "b").distinct()
+    known = components.select(F.col("vertex").alias("a"), F.col("component").alias("b"))
+    final = connected_components(known.unionByName(_links(rest, summaries, texts)).unionByName(copies))
     return (summaries.select("id", "n").join(final.withColumnRenamed("vertex", "id"), "id", "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))
