@@ -49,7 +49,8 @@ TYPED_COLUMNS = ["uuid", "created_at", "name", "campaign_name", "campaign_channe
 
 
 def _options() -> dict:
-    return {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+    return {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+            "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_payload(payload: Column) -> Column:
@@ -75,6 +76,18 @@ def conversion_type(parsed: Column) -> Column:
     return F.coalesce(parsed["type_of_conversion"], parsed["type_of_registration"])
 
 
+def number_as_sent(payload: Column, key: str, value: Column) -> Column:
+    """``value``, or if it was sent as a JSON number, the digits of the payload.
+
+    Spark's JSON functions write numbers anew (``14.10`` becomes ``14.1``),
+    which would merge two versions.  Quotes inside JSON texts are escaped, so
+    the pattern only meets keys.
+    """
+    sent = F.regexp_extract(payload, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = sent.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike("^-?[0-9]") & same, sent).otherwise(value)
+
+
 def spread(event_log: DataFrame) -> DataFrame:
     """Spread an input read in fewer partitions than the session has cores.
 
@@ -112,11 +125,12 @@ def typed_events(event_log: DataFrame, keep_received_at: bool = True) -> DataFra
     object is read with one ``json_tuple`` pass.
     """
     p = F.col("_p")
+    payload = F.col("event_payload")
     meta_fields = [f.name for f in META_SCHEMA.fields]
     usable = with_parsed(event_log).where(is_usable(p))
     keep = ["received_at"] if keep_received_at else []
     flat = usable.select(
-        *keep,
+        *keep, "event_payload",
         to_user_id(p["uuid"]).alias("uuid"),
         to_event_time(p["created_at"]).alias("created_at"),
         p["name"].alias("name"),
@@ -126,8 +140,8 @@ def typed_events(event_log: DataFrame, keep_received_at: bool = True) -> DataFra
         F.json_tuple(p["meta"], *meta_fields).alias(*[f"_m_{f}" for f in meta_fields]))
     return flat.select(
         "uuid", "created_at", "name", "campaign_name", "campaign_channel",
-        F.col("_m_app_name").alias("app_name"),
-        F.col("_m_os_version").alias("os_version"),
+        number_as_sent(payload, "app_name", F.col("_m_app_name")).alias("app_name"),
+        number_as_sent(payload, "os_version", F.col("_m_os_version")).alias("os_version"),
         F.col("_m_country").alias("country"),
         F.col("_m_latitude").try_cast("double").alias("latitude"),
         F.col("_m_longitude").try_cast("double").alias("longitude"),
@@ -135,18 +149,22 @@ def typed_events(event_log: DataFrame, keep_received_at: bool = True) -> DataFra
 
 
 def meta_map(event_log: DataFrame) -> DataFrame:
-    """Usable events with the raw ``meta`` object as a map of key to text."""
+    """Usable events with the raw ``meta`` object as a map of key to text.
+
+    A ``meta`` sent as a text is no object, even if the text holds JSON.
+    """
     p = F.col("_p")
+    is_text = F.col("event_payload").rlike(r'"meta"\s*:\s*"')
     return (with_parsed(event_log)
             .where(is_usable(p))
             .select(p.alias("_p"),
-                    F.from_json(p["meta"], META_MAP).alias("meta")))
+                    F.when(~is_text, F.from_json(p["meta"], META_MAP)).alias("meta")))
 
 
 def payload_problem(payload: Column, parsed: Column) -> Column:
     """Why a payload cannot be used: null, empty, malformed, not_object."""
     return (F.when(payload.isNull(), F.lit("null"))
-            .when(F.trim(payload) == "", F.lit("empty"))
+            .when(payload.rlike(r"^\s*$"), F.lit("empty"))
             .when(is_usable(parsed), F.lit(None).cast("string"))
             .when(F.try_parse_json(payload).isNotNull(), F.lit("not_object"))
             .otherwise(F.lit("malformed")))
