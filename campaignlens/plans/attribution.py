@@ -540,7 +540,6 @@ TIME_DECAY_ATTRIBUTION_SQL = _window_credit_sql("pow(2.0, -d / 7.0)")
 # model-based attribution
 
 START, CONVERSION, NULL_STATE = "(start)", "(conversion)", "(null)"
-MAX_STATES = 500
 
 
 def channel_transitions(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -594,26 +593,21 @@ def removal_effects(counts: list[tuple[str, str, int]]) -> dict[str, float]:
     q[nz] /= out[nz][:, None]
     r[nz] /= out[nz]
 
-    def conv_prob(removed: str | None) -> float:
-        qq, rr = q.copy(), r.copy()
-        if removed is not None:
-            j = idx[removed]
-            qq[:, j] = 0.0
-            qq[j, :] = 0.0
-            rr[j] = 0.0
-        a = np.eye(k) - qq
-        try:
-            x = np.linalg.solve(a, rr)
-        except np.linalg.LinAlgError:
-            x = np.linalg.lstsq(a, rr, rcond=None)[0]
-        return float(x[idx[START]])
-
-    base = conv_prob(None)
+    # visits[i, j]: expected visits to j from i.  Removing channel j loses the
+    # paths that ever reach it and would have converted from there.
+    leave = np.eye(k) - q
+    try:
+        visits = np.linalg.inv(leave)
+    except np.linalg.LinAlgError:
+        visits = np.linalg.pinv(leave)
+    start = idx[START]
+    converts = visits @ r
+    base = float(converts[start])
     effects = {START: base}
-    for s in states:
-        if s == START:
-            continue
-        effects[s] = (1.0 - conv_prob(s) / base) if base > 0 else 0.0
+    for s, j in idx.items():
+        if s != START:
+            lost = visits[start, j] / visits[j, j] * converts[j]
+            effects[s] = float(lost / base) if base > 0 else 0.0
     return effects
 
 
@@ -626,16 +620,7 @@ def markov_channel_attribution(events: DataFrame) -> DataFrame:
     """
     spark = events.sparkSession
     counts_df, buyers = channel_transitions(events)
-    counts_df = counts_df.persist()
-    n_states = (counts_df.select(F.col("src").alias("s"))
-                .unionByName(counts_df.select(F.col("dst").alias("s"))).distinct().count())
-    if n_states > MAX_STATES:
-        counts_df.unpersist()
-        raise ValueError(f"{n_states} channel states exceed the transition-matrix bound "
-                         f"of {MAX_STATES}")
-    # At most MAX_STATES**2 aggregated pairs reach the driver.
     counts = [(r["src"], r["dst"], int(r["n"])) for r in counts_df.collect()]
-    counts_df.unpersist()
     n_buyers = buyers.count()
     effects = removal_effects(counts) if counts else {START: 0.0}
     channel_effects = {c: e for c, e in effects.items() if c != START}

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignlens.config import path_exists
 from campaignlens.functions.time import micros_between, minute_boundaries
 from campaignlens.operators import intervals
 from campaignlens.sources.tables import Tables
@@ -271,9 +272,8 @@ def merge_into_session_table(spark: SparkSession, batch: DataFrame, table_dir: s
     records, restating them or merging in another batch order gives the
     same table.
     """
-    import os
     frames = [batch.select("session_id", "uuid", "session_start", "session_end")]
-    if table_dir and os.path.exists(table_dir):
+    if table_dir and path_exists(spark, table_dir):
         frames.append(spark.read.parquet(table_dir)
                       .select("session_id", "uuid", "session_start", "session_end"))
     merged = frames[0]

@@ -129,3 +129,12 @@ def test_session_duration_quantiles_within_rank_error(spark, folder):
         at_most = sum(1 for d in durations if d <= v) / n
         below = sum(1 for d in durations if d < v) / n
         assert below <= r["q"] + 0.001 and at_most >= r["q"] - 0.001
+
+
+def test_markov_takes_many_channels():
+    """600 channels, each reached equally often and followed by a purchase."""
+    names = [f"c{i}" for i in range(600)]
+    counts = [(A.START, n, 1) for n in names] + [(n, A.CONVERSION, 1) for n in names]
+    effects = A.removal_effects(counts)
+    assert effects[A.START] == pytest.approx(1.0)
+    assert all(effects[n] == pytest.approx(1 / 600) for n in names)

@@ -3,7 +3,8 @@
 import pytest
 
 from campaignlens.plans import sessions as S
-from conftest import assert_same, duck, sf_dir
+from campaignlens.sources.tables import Tables
+from conftest import assert_same, duck, sf_dir, spark_rows
 
 CASES = [
     (S.avg_session_duration_job, S.AVG_SESSION_DURATION_SQL),
@@ -30,3 +31,11 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     base = sf_dir(folder)
     assert_same(job(spark, base), duck(base), sql)
+
+
+def test_upsert_keeps_the_rows_of_a_table_given_as_uri(spark, tmp_path):
+    rows = Tables(spark, sf_dir("odd")).sessions
+    table, merged = (f"file://{tmp_path}/{n}" for n in ("table", "merged"))
+    S.upsert_sessions(rows).write.parquet(table)
+    got = S.merge_into_session_table(spark, rows.limit(5), table, merged)
+    assert spark_rows(got) == spark_rows(spark.read.parquet(table).select(*got.columns))
