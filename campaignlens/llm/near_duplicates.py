@@ -18,7 +18,8 @@ shingles are compared, a sketch of one byte per cell rules out most pairs that
 cannot link: sets that differ in d shingles differ in at most d cells.  The
 members that this leaves in different components get a second, independent
 set of signatures, the rarest first, and those of different components that
-share one of these early enough are compared.  So copies never expand into all pairs, and no pair is lost.
+share one of these early enough are compared, unless the parities of their
+shingles already differ in too many bits.  So copies never expand into all pairs, and no pair is lost.
 """
 
 from __future__ import annotations
@@ -38,7 +39,9 @@ from campaignlens.llm.texts import read_documents, slices, split_words, stored
 SHINGLE = 5
 BAND = 3
 LARGE_BUCKET = 16
+PARITY_WORDS = 16
 MOST_COMMON = 500_000
+PARITIES = [f"p{k}" for k in range(PARITY_WORDS)]
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                     0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -178,6 +181,19 @@ def hashed_anew(offsets: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np
     return offsets, np.concatenate([*parts, np.zeros(0, np.uint64)])
 
 
+def parities(offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each set, whether each of ``64 * PARITY_WORDS`` cells holds an odd number of hashes.
+
+    Sets that differ in d shingles differ in at most d of these bits.
+    """
+    bits = np.zeros((len(offsets) - 1) * PARITY_WORDS, np.uint64)
+    cell = hashes % np.uint64(64 * PARITY_WORDS)
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    np.bitwise_xor.at(bits, owner * PARITY_WORDS + (cell >> np.uint64(6)).astype(np.int64),
+                      np.uint64(1) << (cell & np.uint64(63)))
+    return bits.reshape(-1, PARITY_WORDS)
+
+
 def _common_signatures(texts: DataFrame, anew: bool = False) -> np.ndarray:
     """The signatures most often found in ``texts`` and their counts, at most ``MOST_COMMON``."""
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -228,6 +244,7 @@ def _second_signatures(texts: DataFrame) -> DataFrame:
     ``rank`` is the place of a signature among those of its set and ``n`` the
     size of the set.  Sets that link differ in at most a ninth of their sizes'
     sum, so the first signature they share has no higher rank in either.
+    ``p0``, ``p1`` and so on are the parities of the set.
     """
     common = texts.sparkSession.sparkContext.broadcast(_common_signatures(texts, anew=True))
 
@@ -237,10 +254,13 @@ def _second_signatures(texts: DataFrame) -> DataFrame:
         order = np.argsort(owner, kind="stable")
         owner, signature = owner[order], signature[order]
         rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        odd = parities(offsets, hashes).view(np.int64)[owner]
         return pa.record_batch([batch.column(0).take(pa.array(owner)), pa.array(signature.view(np.int64)),
-                                pa.array(rank), pa.array(np.diff(offsets)[owner])],
-                               names=["id", "second", "rank", "n"])
-    return _batches(texts, "id bigint, second bigint, rank bigint, n bigint", make)
+                                pa.array(rank), pa.array(np.diff(offsets)[owner]),
+                                *(pa.array(odd[:, k]) for k in range(PARITY_WORDS))],
+                               names=["id", "second", "rank", "n", *PARITIES])
+    return _batches(texts, "id bigint, second bigint, rank bigint, n bigint, "
+                    + ", ".join(f"{p} bigint" for p in PARITIES), make)
 
 
 def _bucket_pairs(rows: DataFrame) -> DataFrame:
@@ -349,10 +369,12 @@ def near_duplicate_components(documents: DataFrame, key: str = "doc_id", text: s
     split = again.groupBy("second").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     again = again.join(split.select("second"), "second", "left_semi")
     other = again.select("second", F.col("id").alias("b"), F.col("component").alias("other"),
-                         F.col("rank").alias("other_rank"), F.col("n").alias("other_n"))
+                         F.col("rank").alias("other_rank"), F.col("n").alias("other_n"),
+                         *[F.col(p).alias(f"other_{p}") for p in PARITIES])
+    differ = " + ".join(f"bit_count({p} ^ other_{p})" for p in PARITIES)
     rest = again.join(other, "second").where(
         "component < other and 9 * greatest(rank, other_rank) <= n + other_n "
-        "and 5 * least(n, other_n) >= 4 * greatest(n, other_n)").select(F.col("id").alias("a"), "b").distinct()
+        f"and 5 * least(n, other_n) >= 4 * greatest(n, other_n) and 9 * ({differ}) <= n + other_n").select(F.col("id").alias("a"), "b").distinct()
     known = components.select(F.col("vertex").alias("a"), F.col("component").alias("b"))
     final = connected_components(known.unionByName(_links(rest, summaries, texts)).unionByName(copies))
     return (summaries.select("id", "n").join(final.withColumnRenamed("vertex", "id"), "id", "left")
