@@ -362,8 +362,9 @@ def near_duplicate_components(documents: DataFrame, key: str = "doc_id", text: s
     members = found.where("signature is not null").select("signature", F.explode(F.array("a", "b")).alias("id")).distinct()
     named = members.join(components.withColumnRenamed("vertex", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    mixed = named.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    left = stored(named.join(mixed.select("signature"), "signature", "left_semi")
+    mixed = stored(named.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                   .where("x < y").select("signature"), "open-buckets")
+    left = stored(named.join(mixed, "signature", "left_semi")
                   .select("id", "component").distinct(), "open-documents")
     again = stored(_second_signatures(texts.join(left, "id", "left_semi")).join(left, "id"), "second-buckets")
     split = again.groupBy("second").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
