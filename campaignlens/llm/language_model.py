@@ -68,6 +68,13 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
             .mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the row of ``total`` that ``at`` names; several may name the same."""
+    order = np.argsort(at, kind="stable")
+    starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+    total[at[order[starts]]] += np.add.reduceat(rows[order], starts)
+
+
 class LogBilinear:
     """Vectors of contexts and targets, a transform for each distance, and biases."""
 
@@ -105,12 +112,12 @@ class LogBilinear:
                 down = -1 / (1 + np.exp(-np.clip(wrong, -30, 30)))
                 pull = up[:, None] * self.target[w] + down @ self.target[noise]
                 step = {n: np.zeros_like(getattr(self, n)) for n in names}
-                np.add.at(step["target"], w, up[:, None] * guess)
-                np.add.at(step["target"], noise, down.T @ guess)
+                add_rows(step["target"], w, up[:, None] * guess)
+                add_rows(step["target"], noise, down.T @ guess)
                 np.add.at(step["bias"], w, up)
                 np.add.at(step["bias"], noise, down.sum(0))
-                np.add.at(step["context"], b, pull @ self.near.T)
-                np.add.at(step["context"], a, pull @ self.far.T)
+                add_rows(step["context"], b, pull @ self.near.T)
+                add_rows(step["context"], a, pull @ self.far.T)
                 step["near"], step["far"] = self.context[b].T @ pull, self.context[a].T @ pull
                 for n in names:
                     squares[n] += (step[n] / len(rows)) ** 2
