@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlens.llm.texts import stored
+
 TURN, TEXT, END = MARKERS = ("<|turn|>", "<|text|>", "<|end|>")
 TURNS_PER_PART = 1_000
 PART_CHARS = 1 << 20
@@ -136,12 +138,26 @@ def masked_text(formatted: str, starts: np.ndarray, ends: np.ndarray, mask: np.n
     return "".join(unescape(formatted[starts[a]:ends[b - 1]]) for a, b in edges.reshape(-1, 2))
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Digests of what the formatted conversations hold, one row each.
+def conversation_digests(turns: DataFrame, definition: str, conversation: str = "conv_id",
+                         **columns: str) -> DataFrame:
+    """Format conversations and digest what the formatted texts hold, one row each.
 
-    Digests run over a conversation's parts in order, one part in memory at a
-    time.
+    Takes what :func:`format_conversations` takes.  Most conversations are
+    formatted and digested in one task.  Only those whose parts went to several
+    tasks are brought together, since a digest has to run over them in order.
     """
+    rows = stored(_digests(format_conversations(turns, definition, conversation, **columns)), "digests")
+    split = stored(rows.groupBy(F.col("conversation").alias("split")).count().where("count > 1").select("split"),
+                   "split-conversations")
+    again = turns.join(split, turns[conversation].cast("bigint").eqNullSafe(split["split"]), "left_semi")
+    joined = (format_conversations(again, definition, conversation, **columns).drop("token_ids")
+              .repartition("conversation").sortWithinPartitions("conversation", "part", "piece"))
+    return (rows.join(split, F.col("conversation").eqNullSafe(F.col("split")), "left_anti")
+            .unionByName(_digests(joined)))
+
+
+def _digests(formatted: DataFrame) -> DataFrame:
+    """Digests over neighbouring rows of one conversation, one row in memory at a time."""
     def finished(done: list[list]) -> pa.RecordBatch:
         columns = list(zip(*[(c, n, t.hexdigest(), m, x.hexdigest(), f) for c, n, t, m, x, f in done])) or [[]] * 6
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
@@ -167,7 +183,6 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             done = done[-1:]
         yield finished(done)
 
-    return (formatted.drop("token_ids").repartition("conversation")
-            .sortWithinPartitions("conversation", "part", "piece")
+    return (formatted.select("conversation", "formatted", "starts", "ends", "loss_mask")
             .mapInArrow(digest, "conversation bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
                                 "loss_sha256 string, formatted_chars bigint"))

@@ -5,6 +5,8 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import random
 import re
 
@@ -142,12 +144,28 @@ def test_chat_format_is_reversible_and_masks_assistant_texts(spark):
              ("assistant", "x<")]
     table = spark.createDataFrame([(1, k, r, t) for k, (r, t) in enumerate(turns)] + [(2, None, "user", "a")],
                                   "conv_id bigint, turn bigint, role string, text string")
-    import os
     definition = tokenizer_json(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     row = chat.format_conversations(table, definition).where("conversation = 1").first()
     assert chat.read_turns(row.formatted) == [(r or "", t or "") for r, t in turns]
     assert chat.masked_text(row.formatted, row.starts, row.ends, np.array(row.loss_mask)) == " <|turn|>é\nx<"
-    assert chat.conversation_digests(chat.format_conversations(table.limit(0), definition)).count() == 0
+    assert chat.conversation_digests(table.limit(0), definition).count() == 0
+
+
+def test_conversation_digests_cover_all_turns_in_order(spark):
+    # Turns made up for this test; the first conversation spans several parts.
+    said = {1: 3_500, 2: 3, None: 2}
+    rows = [(c, k, ("user", "assistant")[k % 2], f"<|end|> turn {k}") for c, n in said.items() for k in range(n)]
+    table = spark.createDataFrame([(*r, "clash") for r in rows],
+                                  "conv_id bigint, turn bigint, role string, text string, split string")
+    definition = tokenizer_json(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = {r.conversation: r for r in chat.conversation_digests(table.repartition(5), definition).collect()}
+    assert len(found) == 3
+    for c, n in said.items():
+        own = [r for r in rows if r[0] == c]
+        loss = "".join(t for _, _, role, t in own if role == "assistant")
+        assert (found[c].n_turns, found[c].loss_chars) == (n, len(loss))
+        assert found[c].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for *_, r, t in own).encode()).hexdigest()
+        assert found[c].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
 
 
 def test_benchmark_items_are_found_after_edits(spark, documents, nothing):
