@@ -4,10 +4,12 @@ Tokens are the words of a text, A-Z in lower case, and an end mark.  Frequent
 words are classes of their own; all others share classes by their last
 letters.  The model predicts the class of the next token from the two before
 it: their vectors, each transformed for its distance, add up to a prediction
-whose products with the vectors of all classes are the scores.  It is trained
-in numpy with noise-contrastive estimation on a bounded sample of documents;
-when texts are scored, one batched matrix product per set of contexts
-normalises the scores.  Within a class, words follow their smoothed counts.
+whose products with the vectors of all classes are the scores.  It learns from
+every token of every training document by noise-contrastive estimation: in
+each pass all tasks start from the same weights, train on their own texts, and
+the mean of what they reach, weighted by tokens, starts the next pass.  When
+texts are scored, one batched matrix product per set of contexts normalises
+the scores.  Within a class, words follow their smoothed counts.
 
 Counts cover every word of every training document.  The most frequent words
 travel to the tasks; the others meet their counts in a join.
@@ -15,6 +17,7 @@ travel to the tasks; the others meet their counts in a join.
 
 from __future__ import annotations
 
+import copy
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.config import fresh_output_dir
-from campaignlens.llm.texts import read_documents, slices, split_words
+from campaignlens.llm.texts import read_documents, slices, split_words, stored
 
 FREQUENT = 767
 ENDINGS = 256
@@ -37,11 +40,11 @@ VECTOR = 32
 NOISE = 128
 BATCH = 1024
 EPOCHS = 3
-TRAIN_DOCUMENTS = 4_000
-TRAIN_TOKENS = 2_000_000
+TASK_TOKENS = 2_000_000
 COMMON_WORDS = 200_000
 COMMON_BYTES = 64
 SMOOTHING = 0.1
+WEIGHTS = ("bias", "context", "target", "near", "far")
 
 
 def lower_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -70,9 +73,8 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     """Add each row to the row of ``total`` that ``at`` names; several may name the same."""
-    order = np.argsort(at, kind="stable")
-    starts = np.flatnonzero(np.diff(at[order], prepend=-1))
-    total[at[order[starts]]] += np.add.reduceat(rows[order], starts)
+    cell = at[:, None] * total.shape[1] + np.arange(total.shape[1])
+    total += np.bincount(cell.ravel(), rows.ravel(), total.size).reshape(total.shape)
 
 
 class LogBilinear:
@@ -85,44 +87,57 @@ class LogBilinear:
         self.context = draw.normal(0, 0.3, (CLASSES, VECTOR)).astype(np.float32)
         self.target = draw.normal(0, 0.05, (CLASSES, VECTOR)).astype(np.float32)
         self.near, self.far = (np.eye(VECTOR, dtype=np.float32) * w for w in (1.0, 0.5))
+        self.noise_share = share / share.sum()
+        self.squares = {n: np.full_like(getattr(self, n), 1e-2) for n in WEIGHTS}
         self.normaliser: np.ndarray | None = None
 
     def predict(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return self.context[second] @ self.near + self.context[first] @ self.far
 
-    def train(self, classes: np.ndarray, texts: np.ndarray) -> None:
-        """Noise-contrastive estimation with Adagrad; ``texts`` is where each text begins."""
+    def state(self) -> np.ndarray:
+        """All that training changes, as one array."""
+        return np.concatenate([x.ravel() for n in WEIGHTS for x in (getattr(self, n), self.squares[n])])
+
+    def restore(self, state: np.ndarray) -> None:
+        """Take over what :meth:`state` returned."""
+        at = 0
+        for n in WEIGHTS:
+            for x in (getattr(self, n), self.squares[n]):
+                x[...] = state[at:at + x.size].reshape(x.shape)
+                at += x.size
+
+    def train(self, classes: np.ndarray, texts: np.ndarray, seed: int = 1) -> None:
+        """One pass of noise-contrastive estimation with Adagrad; ``texts`` is where each text begins."""
         first, second = contexts(classes, texts)
-        noise_share = np.exp(self.bias.astype(np.float64))
-        noise_share /= noise_share.sum()
-        log_noise = np.log(NOISE * noise_share).astype(np.float32)
-        draw = np.random.default_rng(1)
-        names = ("bias", "context", "target", "near", "far")
-        squares = {n: np.full_like(getattr(self, n), 1e-2) for n in names}
-        for _ in range(EPOCHS):
-            order = draw.permutation(len(classes))
-            for k in range(0, len(order), BATCH):
-                rows = order[k:k + BATCH]
-                a, b, w = first[rows], second[rows], classes[rows]
-                noise = draw.choice(CLASSES, NOISE, p=noise_share)
-                guess = self.predict(a, b)
-                right = (guess * self.target[w]).sum(1) + self.bias[w] - log_noise[w]
-                wrong = guess @ self.target[noise].T + self.bias[noise] - log_noise[noise]
-                up = 1 / (1 + np.exp(np.clip(right, -30, 30)))
-                down = -1 / (1 + np.exp(-np.clip(wrong, -30, 30)))
-                pull = up[:, None] * self.target[w] + down @ self.target[noise]
-                step = {n: np.zeros_like(getattr(self, n)) for n in names}
-                add_rows(step["target"], w, up[:, None] * guess)
-                add_rows(step["target"], noise, down.T @ guess)
-                np.add.at(step["bias"], w, up)
-                np.add.at(step["bias"], noise, down.sum(0))
-                add_rows(step["context"], b, pull @ self.near.T)
-                add_rows(step["context"], a, pull @ self.far.T)
-                step["near"], step["far"] = self.context[b].T @ pull, self.context[a].T @ pull
-                for n in names:
-                    squares[n] += (step[n] / len(rows)) ** 2
-                    value = getattr(self, n)
-                    value += 0.05 * (step[n] / len(rows)) / np.sqrt(squares[n])
+        log_noise = np.log(NOISE * self.noise_share).astype(np.float32)
+        draw = np.random.default_rng(seed)
+        order = draw.permutation(len(classes))
+        for k in range(0, len(order), BATCH):
+            rows = order[k:k + BATCH]
+            a, b, w = first[rows], second[rows], classes[rows]
+            noise = draw.choice(CLASSES, NOISE, p=self.noise_share)
+            before, earlier, target, other = self.context[b], self.context[a], self.target[w], self.target[noise]
+            guess = before @ self.near + earlier @ self.far
+            right = np.einsum("ij,ij->i", guess, target) + self.bias[w] - log_noise[w]
+            wrong = guess @ other.T
+            wrong += self.bias[noise] - log_noise[noise]
+            up = 1 / (1 + np.exp(np.clip(right, -30, 30)))
+            # The logistic function of ``wrong``, negated, in place.
+            np.clip(wrong, -30, 30, out=wrong)
+            down = np.exp(np.negative(wrong, out=wrong), out=wrong)
+            down += 1
+            np.divide(-1, down, out=down)
+            pull = up[:, None] * target + down @ other
+            step = {n: np.zeros_like(getattr(self, n)) for n in WEIGHTS}
+            add_rows(step["target"], np.append(w, noise), np.concatenate([up[:, None] * guess, down.T @ guess]))
+            step["bias"] += np.bincount(np.append(w, noise), np.append(up, down.sum(0)), CLASSES)
+            add_rows(step["context"], np.append(b, a), np.concatenate([pull @ self.near.T, pull @ self.far.T]))
+            step["near"], step["far"] = before.T @ pull, earlier.T @ pull
+            for n in WEIGHTS:
+                mean = step[n] / np.float32(len(rows))
+                self.squares[n] += mean * mean
+                value = getattr(self, n)
+                value += np.float32(0.05) * mean / np.sqrt(self.squares[n])
 
     def log_probabilities(self, classes: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token's class given the two tokens before it."""
@@ -185,20 +200,61 @@ class Scorer:
         return at
 
 
-def sample_texts(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """About ``TRAIN_DOCUMENTS`` whole texts, chosen by a hash of their keys."""
-    total = documents.count()
-    share = min(1.0, TRAIN_DOCUMENTS / max(1, total))
-    return (documents.where(F.pmod(F.xxhash64(key), F.lit(1_000_003)) < share * 1_000_003)
-            .select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")))
-
-
-def fit(documents: DataFrame, counts: DataFrame, key: str = "doc_id", text: str = "text") -> Scorer:
-    """Train on ``documents``; ``counts`` are their :func:`word_counts`.
+def train_network(documents: DataFrame, scorer: Scorer, text: str = "text") -> None:
+    """Train the network of ``scorer`` on all tokens of ``documents``.
 
-    The network sees a sample of about ``TRAIN_DOCUMENTS`` documents, and of
-    these at most ``TRAIN_TOKENS`` tokens; counts cover everything.
+    Tasks get about ``TASK_TOKENS`` tokens each, so their number grows with the
+    corpus.  Their weights are added up in groups; the driver sees one row per
+    group, about as many as the square root of the number of tasks.
     """
+    context = documents.sparkSession.sparkContext
+    known = context.broadcast(scorer)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in slices(batches, text=0):
+            offsets, codes, words = lower_words(batch.column(0))
+            classes, texts = token_classes(offsets, codes, known.value.classes(words))
+            yield pa.record_batch([pa.array([block]), pa.array([classes.astype(np.int16).tobytes()]),
+                                   pa.array([texts.tobytes()])], names=["block", "classes", "texts"])
+            block += 1
+
+    tasks = max(1, scorer.tokens // TASK_TOKENS)
+    blocks = stored(documents.select(F.col(text).cast("string").alias("text"))
+                    .mapInArrow(encode, "block bigint, classes binary, texts binary")
+                    .repartition(tasks).sortWithinPartitions("block"), "token-classes")
+    for _ in range(EPOCHS):
+        start = context.broadcast(scorer.model)
+
+        def train(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
+            model, tokens, first = copy.deepcopy(start.value), 0, None
+            for batch in batches:
+                for block, classes, texts in zip(*(c.to_pylist() for c in batch.columns)):
+                    classes = np.frombuffer(classes, np.int16).astype(np.int64)
+                    model.train(classes, np.frombuffer(texts, np.int64), seed=block)
+                    tokens, first = tokens + len(classes), block if first is None else first
+            if tokens:
+                yield pa.record_batch([pa.array([first]), pa.array([tokens]), pa.array(
+                    [(model.state().astype(np.float64) * tokens).tobytes()])], names=["block", "tokens", "total"])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tokens, total = 0, 0.0
+            for batch in batches:
+                for n, state in zip(batch["tokens"].to_pylist(), batch["total"].to_pylist()):
+                    tokens, total = tokens + n, total + np.frombuffer(state, np.float64)
+            if tokens:
+                yield pa.record_batch([pa.array([tokens]), pa.array([total.tobytes()])], names=["tokens", "total"])
+
+        sums = (blocks.coalesce(tasks).mapInArrow(train, "block bigint, tokens bigint, total binary")
+                .repartition(int(tasks ** 0.5)).sortWithinPartitions("block")
+                .mapInArrow(add, "tokens bigint, total binary").collect())
+        if sums:
+            scorer.model.restore(sum(np.frombuffer(r["total"], np.float64) for r in sums)
+                                 / sum(r["tokens"] for r in sums))
+
+
+def fit(documents: DataFrame, counts: DataFrame, text: str = "text") -> Scorer:
+    """Train on all of ``documents``; ``counts`` are their :func:`word_counts`."""
     texts = documents.count()
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # Very long words are left to the join, which bounds the size of what is sent.
@@ -218,32 +274,10 @@ def fit(documents: DataFrame, counts: DataFrame, key: str = "doc_id", text: str
     scorer = Scorer(LogBilinear(frequency), frequent, common, n, tokens + texts, words + 1, texts,
                     class_tokens, class_words)
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, starts, size = [], [], 0
-        for batch in slices(batches, text=0):
-            offsets, codes, known = lower_words(batch.column(0))
-            classes, begin = token_classes(offsets, codes, scorer.classes(known))
-            parts.append(classes[:TRAIN_TOKENS - size])
-            starts.append(begin[begin < len(parts[-1])] + size)
-            size += len(parts[-1])
-            if size >= TRAIN_TOKENS:
-                break
-        model = scorer.model
-        if parts:
-            model.train(np.concatenate(parts), np.concatenate(starts))
-        yield pa.record_batch([pa.array([getattr(model, x).tobytes()]) for x in WEIGHTS], names=list(WEIGHTS))
-
-    weights = sample_texts(documents, key, text).coalesce(1).mapInArrow(
-        train, ", ".join(f"{x} binary" for x in WEIGHTS)).first()
-    for x in WEIGHTS:
-        shape = getattr(scorer.model, x).shape
-        setattr(scorer.model, x, np.frombuffer(weights[x], np.float32).reshape(shape).copy())
+    train_network(documents, scorer, text)
     return scorer
 
 
-WEIGHTS = ("bias", "context", "target", "near", "far")
-
-
 def score(documents: DataFrame, scorer: Scorer, counts: DataFrame, key: str = "doc_id",
           text: str = "text") -> DataFrame:
     """Log10 probability of each whole text, one row per input row.

@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -209,3 +210,13 @@ def test_scores_follow_counts_and_sum_to_one(documents, nothing):
     chance = [np.exp(scorer.model.log_probabilities(np.array([5, 9, c]), texts)[2]) for c in every]
     assert abs(sum(chance) - 1) < 1e-3
     assert language_model.score(nothing, scorer, counts).count() == 0
+
+
+def test_the_network_learns_from_texts_behind_a_very_long_one(spark):
+    long = " ".join(f"filler{k % 7}" for k in range(2_000_100))
+    rows = [(0, long)] + [(k, "left right " * 20) for k in range(1, 3_000)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    scorer = language_model.fit(documents, language_model.word_counts(documents))
+    left, right = scorer.classes(pa.array(["left", "right"]))
+    chance = scorer.model.log_probabilities(np.array([right, left, right, left, left]), np.array([0]))
+    assert chance[2] > np.log(0.5) and chance[2] > chance[4] + 2
