@@ -80,13 +80,13 @@ NONE_COMMON = np.zeros((2, 0), np.uint64)
 
 
 def signatures(offsets: np.ndarray, hashes: np.ndarray, common: np.ndarray = NONE_COMMON,
-               every: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of shingle sets, as ``(index of the set, signature)``.
+               every: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of shingle sets, as ``(index of the set, signature, rank)``.
 
     ``common`` has the signatures to avoid in its first row, ascending, and how
     often they are found in its second; the rarest are taken first.  With
-    ``every``, each filled partition gives a signature.  Those of one set are
-    returned in the order in which they are taken.
+    ``every``, each filled partition gives a signature.  The rank is the place,
+    from 0, in the order in which a set takes its signatures of one band.
     """
     sizes = np.diff(offsets)
     found = []
@@ -94,11 +94,16 @@ def signatures(offsets: np.ndarray, hashes: np.ndarray, common: np.ndarray = NON
     while low * 4 <= sizes.max(initial=0) * 5:
         members = np.flatnonzero((sizes * 5 >= low * 4) & (sizes < high) & (sizes > 0))
         if len(members):
-            found.append(_level_signatures(level, max(1, high // 3), high - 1, members, offsets, hashes,
-                                           common, every))
+            owner, signature = _level_signatures(level, max(1, high // 3), high - 1, members, offsets, hashes,
+                                                 common, every)
+            order = np.argsort(owner, kind="stable")
+            owner = owner[order]
+            found.append((owner, signature[order], np.arange(len(owner)) - np.searchsorted(owner, owner)))
         level, low, high = level + 1, high, high * BAND
-    owner, signature = zip(*found) if found else ([np.zeros(0, np.int64)], [np.zeros(0, np.uint64)])
-    return np.concatenate(owner), np.concatenate(signature)
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    owner, signature, rank = map(np.concatenate, zip(*found))
+    return owner, signature, rank
 
 
 def _level_signatures(level: int, partitions: int, largest: int, members: np.ndarray,
@@ -198,7 +203,7 @@ def _common_signatures(texts: DataFrame, anew: bool = False) -> np.ndarray:
     """The signatures most often found in ``texts`` and their counts, at most ``MOST_COMMON``."""
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column(1))
-        _, signature = signatures(*(hashed_anew(*sets) if anew else sets), every=True)
+        _, signature, _ = signatures(*(hashed_anew(*sets) if anew else sets), every=True)
         return pa.record_batch([pa.array(signature.view(np.int64))], names=["signature"])
 
     found = _batches(texts, "signature bigint", make)
@@ -216,7 +221,7 @@ def _summaries(texts: DataFrame) -> DataFrame:
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         offsets, hashes = shingle_sets(batch.column(1))
-        owner, signature = signatures(offsets, hashes, common.value)
+        owner, signature, _ = signatures(offsets, hashes, common.value)
         order = np.argsort(owner, kind="stable")
         lists = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(batch)))]).astype(np.int32)
         digests = [xxhash.xxh3_128_digest(hashes[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:])]
@@ -241,8 +246,8 @@ def _sets(texts: DataFrame) -> DataFrame:
 def _second_signatures(texts: DataFrame) -> DataFrame:
     """``id`` and ``second``: signatures after hashing the shingles anew.
 
-    ``rank`` is the place of a signature among those of its set and ``n`` the
-    size of the set.  Sets that link differ in at most a ninth of their sizes'
+    ``rank`` is the place of a signature among those of its set and band, and
+    ``n`` the size of the set.  Sets that link differ in at most a ninth of their sizes'
     sum, so the first signature they share has no higher rank in either.
     ``p0``, ``p1`` and so on are the parities of the set.
     """
@@ -250,10 +255,7 @@ def _second_signatures(texts: DataFrame) -> DataFrame:
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         offsets, hashes = hashed_anew(*shingle_sets(batch.column(1)))
-        owner, signature = signatures(offsets, hashes, common.value)
-        order = np.argsort(owner, kind="stable")
-        owner, signature = owner[order], signature[order]
-        rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        owner, signature, rank = signatures(offsets, hashes, common.value)
         odd = parities(offsets, hashes).view(np.int64)[owner]
         return pa.record_batch([batch.column(0).take(pa.array(owner)), pa.array(signature.view(np.int64)),
                                 pa.array(rank), pa.array(np.diff(offsets)[owner]),

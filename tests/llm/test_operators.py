@@ -113,6 +113,22 @@ def test_near_duplicates_equal_brute_force(documents, nothing, texts, large, mon
         assert near_duplicates.near_duplicate_components(nothing).count() == 0
 
 
+def test_near_duplicates_are_linked_across_the_end_of_a_size_band(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LARGE_BUCKET", 2)
+    draw, copies = random.Random(8), []
+    for _ in range(40):
+        base = sentence(draw, 129).split()
+        for _ in range(8):  # 100 to 125 shingles, with one or two words changed
+            words = base[:draw.randrange(104, 130)]
+            for _ in range(draw.randrange(1, 3)):
+                words[draw.randrange(len(words))] = f"new{draw.random()}"
+            copies.append(" ".join(words))
+    draw.shuffle(copies)
+    table = spark.createDataFrame(list(enumerate(copies)), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(table).collect()}
+    assert found == components_by_force(copies)
+
+
 def test_fingerprints_estimate_likeness(spark):
     draw = random.Random(1)
     pairs = []
