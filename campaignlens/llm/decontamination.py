@@ -1,16 +1,12 @@
 """Find benchmark items inside documents, also after small edits.
 
-Texts are compared as sequences of words, without case and punctuation.  The
-CGK embedding walks along a sequence and, step by step, either stays or moves
-on as a random function of the current word says; two sequences with few
-edits soon walk in step again and show the same word at most steps.  Each of
-``REPEATS`` independent walks samples the words at a few steps as one key, and
-an item-sized window that shares a key with an item is a candidate.  An exact
-edit distance decides.
-
-An item of n words counts as found within ``allowed_edits(n)`` word edits.
-That leaves at least three of its words in a row untouched, so only windows
-placed by a run of three words of some item are embedded; no match is lost.
+Texts are compared as sequences of words, without case and punctuation.  An
+item of n words counts as found within ``allowed_edits(n)`` word edits, wherever
+they lie.  Each edit breaks at most one of several runs of three words that do
+not overlap, so of one run more than there may be edits, at least one is intact.
+These runs, the rarest ones, lead to the places where an item may stand.  Of
+those, places without enough of the item's words are ruled out, and an exact
+edit distance decides.  No match is lost.
 """
 
 from __future__ import annotations
@@ -26,11 +22,9 @@ from pyspark.sql import functions as F
 
 from campaignlens.llm.texts import read_documents, slices, split_words
 
-REPEATS = 24
-SAMPLES = 3
 RUN = 3
 ITEMS_PER_BLOCK = 50_000
-WINDOWS_AT_ONCE = 1 << 15
+WORDS_AT_ONCE = 1 << 20
 FOUND = "key bigint, item bigint, edits int"
 
 
@@ -78,7 +72,7 @@ def edit_distance_within(item: list[int], text: list[int]) -> int:
 
 
 class Items:
-    """Benchmark items with their runs of words and the keys of their walks."""
+    """Benchmark items with the runs of words that lead to them."""
 
     def __init__(self, ids: list[int], texts: list[str | None]):
         with np.errstate(over="ignore"):
@@ -86,39 +80,49 @@ class Items:
             size = np.diff(offsets)
             some = size >= RUN
             self.ids, self.starts, self.sizes = np.array(ids, np.int64)[some], offsets[:-1][some], size[some]
-            # Walks are as long as the items of a class allow: 2**c to 2**(c + 1) words.
-            self.classes = np.log2(np.maximum(self.sizes, 1)).astype(np.int64)
-            rows = [(h, c, o) for s, n, c in zip(self.starts, self.sizes, self.classes)
-                    for o, h in enumerate(runs(self.hashes[s:s + n]).tolist())]
-            table = np.unique(np.array(rows, np.uint64).reshape(-1, 3), axis=0)
-            self.runs, self.run_class, self.run_offset = (
-                table[:, 0], table[:, 1].astype(np.int64), table[:, 2].astype(np.int64))
+            self.most = np.array([allowed_edits(n) for n in self.sizes.tolist()], np.int64)
+            every = runs(self.hashes) if len(self.ids) else np.zeros(0, np.uint64)
+            _, code, times = np.unique(every, return_inverse=True, return_counts=True)
+            times = times[code]
+            item, offset = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for i, (start, n, most) in enumerate(zip(self.starts, self.sizes, self.most)):
+                at = rarest_apart(times[start:start + n - RUN + 1], most + 1)
+                item.append(np.full(len(at), i))
+                offset.append(at)
+            item, offset = np.concatenate(item), np.concatenate(offset)
+            run = every[self.starts[item] + offset]
+            order = np.argsort(run, kind="stable")
+            self.runs, self.run_item, self.run_offset = run[order], item[order], offset[order]
             self.seen = np.zeros(1 << 22, bool)
             self.seen[(self.runs >> np.uint64(42)).astype(np.int64)] = True
-            self.keys = {}
-            for c in np.unique(self.classes).tolist():
-                members = np.flatnonzero(self.classes == c)
-                keys = walk_keys(self.hashes, self.starts[members], (self.starts + self.sizes)[members], c)
-                orders = np.argsort(keys, axis=1, kind="stable")
-                self.keys[c] = np.take_along_axis(keys, orders, 1), members[orders]
-
-
-def walk_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, size_class: int) -> np.ndarray:
-    """Keys of the windows that begin at ``starts``: repeats by windows."""
-    steps = max(2, 3 << size_class >> 1)
-    draw = np.random.default_rng(size_class)
-    odd = draw.integers(0, 1 << 63, (steps, REPEATS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-    sampled = np.zeros((steps, REPEATS, 1), bool)
-    for r in range(REPEATS):
-        sampled[draw.choice(steps, min(SAMPLES, steps), replace=False), r] = True
-    at = np.tile(starts, (REPEATS, 1))
-    keys = np.zeros(at.shape, np.uint64)
-    padded = np.append(hashes, np.uint64(0))
-    for j in range(steps):
-        word = np.where(at < ends, padded[np.minimum(at, len(hashes))], np.uint64(0))
-        keys = np.where(sampled[j], (keys ^ word) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(j), keys)
-        at = at + ((word * odd[j]) >> np.uint64(63)).astype(np.int64)
-    return keys
+
+
+def rarest_apart(times: np.ndarray, wanted: int) -> np.ndarray:
+    """Where ``wanted`` runs begin that do not overlap and are found the least ``times``."""
+    choices = [np.arange(first, len(times), RUN) for first in range(RUN)]
+    choices = [at[np.argsort(times[at], kind="stable")[:wanted]] for at in choices if len(at) >= wanted]
+    return min(choices, key=lambda at: times[at].sum())
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the spans, and the number of the span that each is in."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(owner)) + (starts - np.cumsum(sizes) + sizes)[owner], owner
+
+
+def portions(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut a sequence into slices with sizes of about ``WORDS_AT_ONCE`` together."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // WORDS_AT_ONCE)) + 1
+    return (slice(a, b) for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]))
+
+
+def has_enough_words(items: Items, item: np.ndarray, hashes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether ``hashes[a:b]`` has all but the allowed number of each item's words."""
+    place, own = spans(items.starts[item], items.sizes[item])
+    near, other = spans(a, b - a)
+    salt = np.uint64(0x9E3779B97F4A7C15)
+    shared = np.isin(items.hashes[place] + own.astype(np.uint64) * salt, hashes[near] + other.astype(np.uint64) * salt)
+    return np.bincount(own, shared, len(item)) >= items.sizes[item] - items.most[item]
 
 
 def search(items: Items, offsets: np.ndarray, hashes: np.ndarray) -> dict[tuple[int, int], int]:
@@ -127,33 +131,25 @@ def search(items: Items, offsets: np.ndarray, hashes: np.ndarray) -> dict[tuple[
     run = runs(np.append(hashes, gap)) if len(hashes) else np.zeros(0, np.uint64)
     hits = np.flatnonzero(items.seen[(run >> np.uint64(42)).astype(np.int64)])
     low, high = (np.searchsorted(items.runs, run[hits], side) for side in ("left", "right"))
-    many = high - low
-    entry = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
-    place = np.repeat(hits, many)
-    text = np.searchsorted(offsets, place, "right") - 1
-    start = np.maximum(place - items.run_offset[entry], offsets[text])
-    windows = np.unique(np.stack([items.run_class[entry], start, text], 1), axis=0)
-    pairs = set()
-    for c, (keys, members) in items.keys.items():
-        own = windows[windows[:, 0] == c]
-        for k in range(0, len(own), WINDOWS_AT_ONCE):
-            _, start, text = own[k:k + WINDOWS_AT_ONCE].T
-            found = walk_keys(hashes, start, offsets[text + 1], c)
-            for r in range(REPEATS):
-                low, high = (np.searchsorted(keys[r], found[r], side) for side in ("left", "right"))
-                for w in np.flatnonzero(high > low).tolist():
-                    for item in members[r, low[w]:high[w]].tolist():
-                        half = max(1, int(items.sizes[item]) // 2)
-                        pairs.add((int(text[w]), item, int(start[w]) // half))
     best: dict[tuple[int, int], int] = {}
-    for text, item, place in pairs:
-        n, first = int(items.sizes[item]), int(items.starts[item])
-        most, half = allowed_edits(n), max(1, n // 2)
-        a = max(int(offsets[text]), place * half - most)
-        b = min(int(offsets[text + 1]), (place + 1) * half + n + most)
-        edits = edit_distance_within(items.hashes[first:first + n].tolist(), hashes[a:b].tolist())
-        if edits <= min(most, best.get((text, item), most)):
-            best[text, item] = edits
+    for some in portions(high - low):
+        entry, hit = spans(low[some], (high - low)[some])
+        place, item = hits[some][hit], items.run_item[entry]
+        text = np.searchsorted(offsets, place, "right") - 1
+        # Neighbouring places are looked at together.
+        half = np.maximum(1, items.sizes[item] // 2)
+        found = np.unique(np.stack([text, item, (place - items.run_offset[entry]) // half], 1), axis=0)
+        text, item, part = found.T
+        half, most = np.maximum(1, items.sizes[item] // 2), items.most[item]
+        a = np.maximum(offsets[text], part * half - most)
+        b = np.minimum(offsets[text + 1], (part + 1) * half + items.sizes[item] + most)
+        for k in portions(items.sizes[item]):
+            for w in (np.flatnonzero(has_enough_words(items, item[k], hashes, a[k], b[k])) + k.start).tolist():
+                t, i, first = int(text[w]), int(item[w]), items.starts[item[w]]
+                edits = edit_distance_within(items.hashes[first:first + items.sizes[i]].tolist(),
+                                             hashes[a[w]:b[w]].tolist())
+                if edits <= min(int(most[w]), best.get((t, i), edits)):
+                    best[t, i] = edits
     return best
 
 

@@ -200,6 +200,24 @@ def test_benchmark_items_are_found_after_edits(spark, documents, nothing):
     assert decontamination.find_items(nothing, benchmark).count() == 0
 
 
+def test_benchmark_items_are_found_wherever_the_edits_lie(spark):
+    draw = random.Random(5)
+    items = [sentence(draw, n).split() for n in range(12, 61, 4) for _ in range(4)]
+    docs, want = [], {}
+    for i, words in enumerate(items):
+        n, most = len(words), decontamination.allowed_edits(len(words))
+        for k, at in enumerate((0, (n - most) // 2, n - most)):
+            changed = words[:at] + [f"new{j}" for j in range(most)] + words[at + most:]
+            docs.append((10 * i + k, " ".join(sentence(draw, 20).split() + changed + sentence(draw, 20).split())))
+            want[10 * i + k, i] = most
+        docs.append((10 * i + 3, " ".join(words[most:]) + " " + sentence(draw, 20)))  # begins inside the item
+        want[10 * i + 3, i] = most
+        docs.append((10 * i + 4, " ".join(["unlike"] * 9 + words[most + 1:])))  # one edit too many
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    table = spark.createDataFrame(docs, "doc_id bigint, text string")
+    assert {(r.doc_id, r.item_id): r.edits for r in decontamination.find_items(table, benchmark).collect()} == want
+
+
 def test_languages_are_told_apart(spark, documents, nothing):
     draw = random.Random(3)
     words = {"aa": ["kato", "mika", "tuli"], "bb": ["schwer", "dicht", "macht"]}
