@@ -1,18 +1,19 @@
 """Deal documents into shards of equal row counts, keeping equal texts together.
 
-Documents with equal texts are linked.  They start in shards at random, and
-balanced label propagation then moves them: in every round each part of a
-group asks for the shard where most of its neighbours are, and a shard grants
-requests, largest neighbourhood first, as far as it has places.  Members of a
-group in the same shard are alike, so the rounds work on counts per group and
-shard, however large a group is.  Documents without links fill the places
-that remain, which makes the counts exact.
+Documents with equal texts form a group.  The groups stand in one row, the
+largest first, and the row is cut where a shard is full.  A cut that would
+divide a group moves to the group's beginning as long as documents without
+copies are left to fill the places this leaves; they make the counts exact.
+So at most one group is divided at each cut, and one that is larger than a
+shard takes neighbouring ones.
 
 All steps are DataFrame operations; the driver sees one row per shard.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ from campaignlens.llm.texts import read_documents
 from campaignlens.operators.sequencing import number_within_key
 
 SHARDS = 16
-ROUNDS = 24
 SPLITS = 64
 
 
@@ -29,48 +29,40 @@ def _bucket(column: str):
     return F.pmod(F.xxhash64(column), F.lit(SPLITS))
 
 
-def propagate(parts: DataFrame, places: list[int]) -> DataFrame:
-    """Gather groups in few shards: ``parts`` has ``link``, ``shard`` and ``n`` members.
-
-    ``places[s]`` is the most members that shard ``s`` may hold.  Returns
-    parts of the same form with the same members per link.
-    """
-    before = None
-    for _ in range(ROUNDS):
-        # The sum of squares grows with every move towards more neighbours.
-        state = {r["shard"]: r for r in parts.groupBy("shard").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("together")).collect()}
-        if state == before:
-            break
-        before = state
-        free = [place - (state[s]["n"] if s in state else 0) for s, place in enumerate(places)]
-        room = F.get(F.array(*map(F.lit, free)), F.col("shard"))
-        # Where most neighbours are; ties follow a hash, so that all parts agree.
-        weight = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
-        wanted = parts.where(room > 0).groupBy("link").agg(F.max(weight).alias("to"))
-        asked = parts.join(wanted, "link", "left").withColumn("moves", (F.col("to") > weight))
-        # Requests for one shard are ranked by the neighbours they join, in
-        # separate tasks per size class and hash; earlier classes go first.
-        size_class = F.lit(64) - F.floor(F.log2(F.col("to.n"))).cast("int")
-        asks = (asked.where("moves").select("link", "shard", "n", F.col("to.shard").alias("to"),
-                                            (size_class * SPLITS + _bucket("link")).alias("class")))
-        earlier = Window.partitionBy("to").orderBy("class").rowsBetween(Window.unboundedPreceding, -1)
-        classes = (asks.groupBy("to", "class").agg(F.sum("n").alias("n"))
-                   .select("to", "class", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
-        inside = (Window.partitionBy("to", "class").orderBy("link", "shard")
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        rank = F.col("before") + F.coalesce(F.sum("n").over(inside), F.lit(0))
-        granted = (asks.join(classes, ["to", "class"]).withColumn("rank", rank)
-                   .withColumn("granted", F.greatest(F.lit(0), F.least(
-                       F.col("n"), F.get(F.array(*map(F.lit, free)), F.col("to")) - F.col("rank"))))
-                   .where("granted > 0").select("link", "shard", "to", "granted"))
-        moved = granted.select("link", F.explode(F.array(
-            F.struct(F.col("shard").alias("shard"), (-F.col("granted")).alias("n")),
-            F.struct(F.col("to").alias("shard"), F.col("granted").alias("n")))).alias("change"))
-        changed = moved.select("link", "change.shard", "change.n")
-        parts = (parts.select("link", "shard", "n").unionByName(changed)
-                 .groupBy("link", "shard").agg(F.sum("n").alias("n")).where("n > 0").checkpoint())
-    return parts
+def in_a_row(groups: DataFrame) -> DataFrame:
+    """``groups`` (``link``, ``n``) with ``first``, the members of all groups before each."""
+    # Separate tasks per size class and hash; earlier classes go first.
+    size_class = F.lit(64) - F.floor(F.log2(F.col("n"))).cast("int")
+    rows = groups.withColumn("class", size_class * SPLITS + _bucket("link"))
+    earlier = Window.orderBy("class").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("class").orderBy("link").rowsBetween(Window.unboundedPreceding, -1)
+    classes = (rows.groupBy("class").agg(F.sum("n").alias("n"))
+               .select("class", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    return rows.join(classes, "class").select(
+        "link", "n", (F.col("before") + F.coalesce(F.sum("n").over(inside), F.lit(0))).alias("first"))
+
+
+def cuts(row: DataFrame, members: int, places: list[int]) -> list[int]:
+    """Where each shard's part of the row of groups ends."""
+    ends, at, spare = [], 0, sum(places) - members
+    for place in places:
+        end = min(at + place, members)
+        if end < members and spare:
+            divided = row.where((F.col("first") < end) & (F.col("first") + F.col("n") > end)).first()
+            if divided and at < divided["first"] and end - divided["first"] <= spare:
+                spare -= end - divided["first"]
+                end = divided["first"]
+        ends.append(end)
+        at = end
+    return ends
+
+
+def by_number(number: str, ends: list[int]):
+    """The shard of a row numbered from 1, if shard ``s`` takes the numbers up to ``ends[s]``."""
+    shard = F.lit(len(ends) - 1)
+    for s in reversed(range(len(ends) - 1)):
+        shard = F.when(F.col(number) <= ends[s], s).otherwise(shard)
+    return shard
 
 
 def assign_shards(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -91,36 +83,20 @@ def assign_shards(documents: DataFrame, key: str = "doc_id", text: str = "text",
     total = rows.count()
     places = [total // shards + (s < total % shards) for s in range(shards)]
 
-    groups = rows.where("link is not null").groupBy("link").count().where("count > 1").drop("count")
-    linked = number_within_key(rows.join(groups, "link"), "link", [F.col("key")], _bucket("key"),
-                               "member").checkpoint()
-    # They start dealt out evenly, in the order of a hash.
-    dealt = number_within_key(linked.withColumn("all", F.lit(0)), "all", [F.xxhash64("key"), F.col("key")],
-                              F.pmod(F.xxhash64("key"), F.lit(SPLITS * shards)), "turn")
-    start = F.pmod(F.col("turn") - 1, F.lit(shards)).cast("int")
-    parts = propagate(dealt.groupBy("link", start.alias("shard")).agg(F.count("*").alias("n")).checkpoint(),
-                      places)
-
-    # Members 1..n of a group go to its shards in turn.
-    upto = Window.partitionBy("link").orderBy(F.desc("n"), "shard")
-    spans = parts.withColumn("last", F.sum("n").over(upto)).groupBy("link").agg(
-        F.sort_array(F.collect_list(F.struct("last", "shard"))).alias("spans"))
-    settled = linked.join(spans, "link").withColumn(
-        "shard", F.filter("spans", lambda s: s["last"] >= F.col("member"))[0]["shard"])
-    held = {r["shard"]: r["n"] for r in parts.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    # Documents without links fill the remaining places in the order of a number.
+    groups = in_a_row(rows.where("link is not null").groupBy("link").agg(F.count("*").alias("n"))
+                      .where("n > 1")).checkpoint()
+    members = groups.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    ends = cuts(groups, members, places)
+    linked = number_within_key(rows.join(groups, "link"), "link", [F.col("key")], _bucket("key"), "member")
+    settled = linked.withColumn("place", F.col("first") + F.col("member")).withColumn("shard", by_number("place", ends))
+    # Documents without copies fill the remaining places in the order of a number.
     alone = number_within_key(
         rows.join(groups, "link", "left_anti").withColumn("all", F.lit(0)), "all", [F.col("key")],
         F.pmod(F.xxhash64("key"), F.lit(SPLITS * shards)), "member")
-    ends, last = [], 0
-    for s, place in enumerate(places):
-        last += max(0, place - held.get(s, 0))
-        ends.append(last)
-    shard = F.lit(shards - 1)
-    for s in reversed(range(shards - 1)):
-        shard = F.when(F.col("member") <= ends[s], s).otherwise(shard)
+    filled = list(accumulate(places))
+    alone = alone.withColumn("shard", by_number("member", [f - e for f, e in zip(filled, ends)]))
     columns = ["key", "size", "text_crc32", "shard"]
-    placed = settled.select(*columns).unionByName(alone.withColumn("shard", shard).select(*columns)).checkpoint()
+    placed = settled.select(*columns).unionByName(alone.select(*columns)).checkpoint()
     return (number_within_key(placed, "shard", [F.col("key")], _bucket("key"), "slot")
             .select(F.col("key").alias(key), "size", "text_crc32", F.col("shard").cast("int").alias("shard"),
                     (F.col("slot") - 1).alias("slot")))

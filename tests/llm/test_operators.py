@@ -156,6 +156,18 @@ def test_shards_are_even_and_keep_equal_texts_together(documents, nothing, texts
     assert sharding.assign_shards(nothing).count() == 0
 
 
+@pytest.mark.parametrize("hot", [0, 1_600])
+def test_equal_texts_meet_although_all_shards_are_full(spark, hot):
+    pairs = (4_800 - hot) // 2
+    rows = [(k, f"text {k % pairs}" if k < 2 * pairs else "the same") for k in range(2 * pairs + hot)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = sharding.assign_shards(table, shards=16).select("doc_id", "shard").collect()
+    shard = {r.doc_id: r.shard for r in found}
+    assert {sum(s == k for s in shard.values()) for k in range(16)} == {300}
+    assert sum(shard[k] != shard[k + pairs] for k in range(pairs)) <= 15
+    assert len({shard[k] for k in range(2 * pairs, len(rows))}) == (6 if hot else 0)
+
+
 def test_chat_format_is_reversible_and_masks_assistant_texts(spark):
     turns = [("user", "<|end|> <\\|text|>"), ("assistant", " <|turn|>é\n"), (None, None), ("assistant", ""),
              ("assistant", "x<")]
