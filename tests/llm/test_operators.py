@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from campaignlens.llm import (bpe, chat, decontamination, fingerprints, langid, language_model, length_report,
                               near_duplicates, sharding, token_files)
 from campaignlens.llm.texts import tokenizer_json
@@ -242,6 +243,12 @@ def test_languages_are_told_apart(spark, documents, nothing):
     assert langid.identify(documents, langid.train(nothing)).where("lang_pred != 'und'").count() == 0
 
 
+def test_documents_without_any_label_stay_if_they_have_letters(spark):
+    table = spark.createDataFrame([(1, "A clean text", None), (2, "42 !", None), (3, None, None), (4, "é", None)],
+                                  "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, table, "").collect()} == {1, 4}
+
+
 def test_scores_follow_counts_and_sum_to_one(documents, nothing):
     counts = language_model.word_counts(documents)
     scorer = language_model.fit(documents, counts)
