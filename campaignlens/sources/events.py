@@ -1,30 +1,18 @@
 """Parse raw event payloads (one JSON object per row) into typed columns.
 
-The payload is parsed once with a declared schema.  Every top-level field is
-read as text, so a field of an unexpected JSON type never spoils the rest of
-the record, and ``meta`` is parsed a second time from its own (short) text.
-Catalyst prunes both schemas to the fields a job actually uses.
+A payload is parsed once, with a declared schema that Catalyst prunes to the
+fields a job uses.  Spark's JSON reader alone is too lenient and writes numbers
+anew, so the payload is wrapped first: the reader only accepts the wrapping if
+the payload is one whole JSON value, and numbers become texts with the digits
+that were sent.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
-
-CORRUPT = "_corrupt_record"
-
-PAYLOAD_SCHEMA = StructType([
-    StructField("name", StringType()),
-    StructField("created_at", StringType()),
-    StructField("uuid", StringType()),
-    StructField("campaign_name", StringType()),
-    StructField("campaign_channel", StringType()),
-    StructField("meta", StringType()),
-    StructField("type_of_conversion", StringType()),
-    StructField("type_of_registration", StringType()),
-    StructField(CORRUPT, StringType()),
-])
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, MapType, StringType, StructField,
+                               StructType)
 
 META_SCHEMA = StructType([
     StructField("app_name", StringType()),
@@ -36,6 +24,13 @@ META_SCHEMA = StructType([
 
 META_MAP = MapType(StringType(), StringType())
 
+# JSON numbers outside of texts: everything before one is skipped in whole texts
+# and other characters, and what follows must end a value.
+BEFORE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}\]])"
+# Tells numbers read as texts from texts: the character U+0001, in a replacement's and in JSON's escapes.
+NUMBER_MARK = r"\\u0001"
+
 # Event time text: 'YYYY-MM-DD HH:MM:SS' with an optional fraction.
 CREATED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 # A user id is a JSON number or a text of digits.
@@ -48,19 +43,32 @@ TYPED_COLUMNS = ["uuid", "created_at", "name", "campaign_name", "campaign_channe
                  "type_of_conversion"]
 
 
-def _options() -> dict:
-    return {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
-            "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+def payload_schema(meta: DataType) -> StructType:
+    texts = ["name", "created_at", "uuid", "campaign_name", "campaign_channel",
+             "type_of_conversion", "type_of_registration"]
+    return StructType([*(StructField(t, StringType()) for t in texts), StructField("meta", meta)])
+
+
+def read_json(payload: Column, schema: DataType, mark: str = "") -> Column:
+    """``payload`` read with ``schema``, as the struct that :func:`is_json` and :func:`json_value` take.
+
+    Numbers are read as texts of their digits, after ``mark``.  A field of
+    another kind than declared is null and leaves the others alone.
+    """
+    numbers_as_texts = F.regexp_replace(payload, BEFORE_NUMBER + NUMBER, rf'$1"{mark}$2"')
+    wrapped = F.concat(F.lit('{"value":['), numbers_as_texts, F.lit('],"end":true}'))
+    return F.from_json(wrapped, StructType([StructField("value", ArrayType(schema)), StructField("end", BooleanType())]),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
-def parse_payload(payload: Column) -> Column:
-    """Struct of the payload's top-level fields as text (null if unparsable)."""
-    return F.from_json(payload, PAYLOAD_SCHEMA, _options())
+def is_json(read: Column) -> Column:
+    """Whether the payload was one whole JSON value."""
+    return F.coalesce(read["end"] & (F.size(read["value"]) == 1), F.lit(False))
 
 
-def is_usable(parsed: Column) -> Column:
-    """True when the payload parsed as a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+def json_value(read: Column) -> Column:
+    """The payload's value; null if it is of another kind than declared or no JSON."""
+    return F.when(is_json(read), read["value"][0])
 
 
 def to_user_id(text: Column) -> Column:
@@ -76,18 +84,6 @@ def conversion_type(parsed: Column) -> Column:
     return F.coalesce(parsed["type_of_conversion"], parsed["type_of_registration"])
 
 
-def number_as_sent(payload: Column, key: str, value: Column) -> Column:
-    """``value``, or if it was sent as a JSON number, the digits of the payload.
-
-    Spark's JSON functions write numbers anew (``14.10`` becomes ``14.1``),
-    which would merge two versions.  Quotes inside JSON texts are escaped, so
-    the pattern only meets keys.
-    """
-    sent = F.regexp_extract(payload, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = sent.try_cast("double") == value.try_cast("double")
-    return F.when(value.rlike("^-?[0-9]") & same, sent).otherwise(value)
-
-
 def spread(event_log: DataFrame) -> DataFrame:
     """Spread an input read in fewer partitions than the session has cores.
 
@@ -104,16 +100,16 @@ def spread(event_log: DataFrame) -> DataFrame:
     return event_log
 
 
-def with_parsed(event_log: DataFrame, alias: str = "_p") -> DataFrame:
-    """Add the parsed payload struct as column ``alias``, parsed once.
+def with_parsed(event_log: DataFrame, meta: DataType = META_SCHEMA, mark: str = "") -> DataFrame:
+    """Add the payload's fields as the struct ``_p``, null if it is no JSON object.
 
     The struct is produced by a one-element ``explode``: a filter on it
     cannot be pushed below the generator, so Catalyst never copies the
     parse into the filter and each payload is tokenised exactly once.
     """
-    others = [c for c in event_log.columns]
-    return spread(event_log).select(
-        *others, F.explode(F.array(parse_payload(F.col("event_payload")))).alias(alias))
+    read = read_json(F.col("event_payload"), payload_schema(meta), mark)
+    return (spread(event_log).select(*event_log.columns, F.explode(F.array(read)).alias("_read"))
+            .select(*event_log.columns, json_value(F.col("_read")).alias("_p")))
 
 
 def typed_events(event_log: DataFrame, keep_received_at: bool = True) -> DataFrame:
@@ -121,50 +117,42 @@ def typed_events(event_log: DataFrame, keep_received_at: bool = True) -> DataFra
 
     Rows whose payload is not a JSON object are dropped (see
     :func:`payload_problem` for the quarantine).  Text fields are kept exactly
-    as sent; a missing key and a JSON null both give null.  The small ``meta``
-    object is read with one ``json_tuple`` pass.
+    as sent; a missing key and a JSON null both give null.
     """
     p = F.col("_p")
-    payload = F.col("event_payload")
-    meta_fields = [f.name for f in META_SCHEMA.fields]
-    usable = with_parsed(event_log).where(is_usable(p))
-    keep = ["received_at"] if keep_received_at else []
-    flat = usable.select(
-        *keep, "event_payload",
-        to_user_id(p["uuid"]).alias("uuid"),
-        to_event_time(p["created_at"]).alias("created_at"),
-        p["name"].alias("name"),
-        p["campaign_name"].alias("campaign_name"),
-        p["campaign_channel"].alias("campaign_channel"),
-        conversion_type(p).alias("type_of_conversion"),
-        F.json_tuple(p["meta"], *meta_fields).alias(*[f"_m_{f}" for f in meta_fields]))
-    return flat.select(
-        "uuid", "created_at", "name", "campaign_name", "campaign_channel",
-        number_as_sent(payload, "app_name", F.col("_m_app_name")).alias("app_name"),
-        number_as_sent(payload, "os_version", F.col("_m_os_version")).alias("os_version"),
-        F.col("_m_country").alias("country"),
-        F.col("_m_latitude").try_cast("double").alias("latitude"),
-        F.col("_m_longitude").try_cast("double").alias("longitude"),
-        "type_of_conversion", *keep)
-
-
-def meta_map(event_log: DataFrame) -> DataFrame:
-    """Usable events with the raw ``meta`` object as a map of key to text.
-
-    A ``meta`` sent as a text is no object, even if the text holds JSON.
+    meta = p["meta"]
+    return with_parsed(event_log).where(p.isNotNull()).select(
+        to_user_id(p["uuid"]).alias("uuid"), to_event_time(p["created_at"]).alias("created_at"),
+        p["name"].alias("name"), p["campaign_name"].alias("campaign_name"),
+        p["campaign_channel"].alias("campaign_channel"), meta["app_name"].alias("app_name"),
+        meta["os_version"].alias("os_version"), meta["country"].alias("country"),
+        meta["latitude"].try_cast("double").alias("latitude"),
+        meta["longitude"].try_cast("double").alias("longitude"),
+        conversion_type(p).alias("type_of_conversion"), *(["received_at"] if keep_received_at else []))
+
+
+def meta_entries(event_log: DataFrame) -> DataFrame:
+    """One row per key of each usable event's ``meta`` object, its value as JSON text or plain text.
+
+    Numbers inside objects and arrays keep their digits too: they are marked
+    before the parse, which tells them from texts afterwards.
     """
+    def text(column) -> Column:
+        return F.ltrim(column, F.lit("\x01"))
+
     p = F.col("_p")
-    is_text = F.col("event_payload").rlike(r'"meta"\s*:\s*"')
-    return (with_parsed(event_log)
-            .where(is_usable(p))
-            .select(p.alias("_p"),
-                    F.when(~is_text, F.from_json(p["meta"], META_MAP)).alias("meta")))
+    value = F.regexp_replace(text("_value"), f'"{NUMBER_MARK}([^"]*)"', "$1")
+    return (with_parsed(event_log, META_MAP, NUMBER_MARK).where(p.isNotNull())
+            .select("_p", F.explode(p["meta"]).alias("key", "_value"))
+            .select(text(p["name"]).alias("name"), to_user_id(text(p["uuid"])).alias("uuid"),
+                    to_event_time(p["created_at"]).alias("created_at"),
+                    text(p["campaign_name"]).alias("campaign_name"), "key", value.alias("value")))
 
 
 def payload_problem(payload: Column, parsed: Column) -> Column:
     """Why a payload cannot be used: null, empty, malformed, not_object."""
     return (F.when(payload.isNull(), F.lit("null"))
             .when(payload.rlike(r"^\s*$"), F.lit("empty"))
-            .when(is_usable(parsed), F.lit(None).cast("string"))
-            .when(F.try_parse_json(payload).isNotNull(), F.lit("not_object"))
+            .when(parsed.isNotNull(), F.lit(None).cast("string"))
+            .when(is_json(read_json(payload, StringType())), F.lit("not_object"))
             .otherwise(F.lit("malformed")))

@@ -25,6 +25,19 @@ def _log(spark, *payloads):
     (None, "null"),
     ("[1]", "not_object"),
     ('{"name": "x"', "malformed"),
+    ('{"uuid": 1} trailing', "malformed"),
+    ('{"uuid": 1}{"uuid": 2}', "malformed"),
+    ('{"uuid": 1}, {"uuid": 2}', "malformed"),
+    ('{"uuid": 1}]', "malformed"),
+    ('{"uuid": 1}][{"uuid": 2}', "malformed"),
+    ('[1] 2', "malformed"),
+    ('{"uuid": 01}', "malformed"),
+    ('{"uuid": 1.}', "malformed"),
+    ('{1: 2}', "malformed"),
+    ('{"uuid": 1 2}', "malformed"),
+    ("null", "not_object"),
+    ("14.10", "not_object"),
+    ('"text"', "not_object"),
 ])
 def test_unusable_payloads(spark, payload, reason):
     log = _log(spark, payload)
@@ -39,6 +52,28 @@ def test_numbers_read_as_text_keep_their_digits(spark):
     assert found == {1: "14.10", 2: "14.1", 3: "1E1", 4: None, 5: None}
 
 
+def test_fields_of_other_objects_do_not_count(spark):
+    log = _log(spark, '{"debug": {"os_version": 11.0, "meta": "x"}, "uuid": 1, "meta": {"os_version": "11"}}',
+               '{"debug": "\\"os_version\\":11.0,", "uuid": "2", "meta": {"os_version": 11}}',
+               '{"uuid": 3, "meta": "{\\"os_version\\": 11}", "name": {"a": 1}}',
+               '{"uuid": 4.0, "created_at": "2021-01-01 00:00:00", "campaign_name": "a 1,2] {3}", "meta": [1, 2]}')
+    found = [(r.uuid, r.os_version, r.campaign_name) for r in ev.typed_events(log).collect()]
+    assert sorted(found, key=str) == [(1, "11", None), (2, "11", None), (3, None, None), (None, None, "a 1,2] {3}")]
+
+
+def test_meta_values_are_written_as_sent(spark):
+    log = _log(spark, '{"debug": {"meta": "no"}, "meta": {"a": 14.10, "b": 1E1, "c": " 1.0 ", "d": true, "e": null, '
+                      '"f": {"x": 1.50, "y": ["2", 2.0, -0]}, "g": "", "h": "say \\"1\\", 2"}}')
+    assert {r.key: r.value for r in E.flatten_event_meta(log).collect()} == {
+        "a": "14.10", "b": "1E1", "c": " 1.0 ", "d": "true", "e": None, "f": '{"x":1.50,"y":["2",2.0,-0]}', "g": "",
+        "h": 'say "1", 2'}
+
+
+def test_long_texts_are_parsed(spark):
+    log = _log(spark, '{"debug": "%s", "uuid": 7}' % ('\\"1, ' * 100_000), '{"debug": [%s 1], "uuid": 8}' % ("1.0, " * 100_000))
+    assert sorted(r.uuid for r in ev.typed_events(log).collect()) == [7, 8]
+
+
 def test_only_objects_are_flattened(spark):
     log = _log(spark, '{"uuid": 1, "meta": "{\\"a\\": 1}"}', '{"uuid": 2, "meta": {"a": "x"}}')
     assert [(r.uuid, r.key, r.value) for r in E.flatten_event_meta(log).collect()] == [(2, "a", "x")]
