@@ -108,8 +108,16 @@ def _bucket_of(col: Column, bounds: Sequence[int]) -> Column:
     return build(0, len(bounds))
 
 
-def range_bounds(df: DataFrame, col: str, n_ranges: int = 256) -> list:
-    """Approximate quantile bounds of a numeric column (one small job)."""
+MAX_RANGES = 256
+
+
+def range_bounds(df: DataFrame, col: str, n_ranges: int | None = None) -> list:
+    """Approximate quantile bounds of a numeric column (one small job).
+
+    By default there are as many ranges as shuffle partitions, up to
+    ``MAX_RANGES``: more could not run at the same time.
+    """
+    n_ranges = n_ranges or min(MAX_RANGES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if n_ranges <= 1:
         return []
     probs = [i / n_ranges for i in range(1, n_ranges)]

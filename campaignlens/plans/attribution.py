@@ -25,7 +25,7 @@ from campaignlens.operators.sequencing import (GapRule, add_global_session_id,
                                                number_within_key, sessionize)
 from campaignlens.plans.events import EVENTS_SQL
 from campaignlens.sources import events as ev
-from campaignlens.sources.tables import Tables
+from campaignlens.sources.tables import Tables, staged
 
 FIRST_TOUCH = "first_touchpoint"
 LAST_TOUCH = "last_touchpoint"
@@ -84,7 +84,7 @@ def sequence_conversions(events: DataFrame, with_global: bool = False) -> DataFr
     """Label each daily row as first touch or conversion and number each
     user's conversions across sessions (by day, registrations first, then
     channel with nulls last)."""
-    base = daily_base(events)
+    base = staged(daily_base(events), "daily-events")
     days = _day_sessions(base)
     if not with_global:
         days = days.drop("global_session_id")
@@ -182,7 +182,7 @@ def sessionize_events(events: DataFrame, gap_minutes: int = THIRTY_MINUTES) -> D
     """Tag each distinct event with its user session and a gap-free global
     session number (by user, then session)."""
     rule = (lambda p, c: minute_boundaries(p, c) > gap_minutes)
-    tagged = sessionize(timed_base(events), "uuid", "created_at", rule)
+    tagged = sessionize(staged(timed_base(events), "timed-events"), "uuid", "created_at", rule)
     return add_global_session_id(tagged).select(
         "uuid", "created_at", "channel", "type_of_conversion", "is_new_session",
         "user_session_id", "global_session_id")
@@ -214,7 +214,7 @@ def touchpoint_attribution_timestamp(events: DataFrame, slots: int = 3,
                                      gap_minutes: int = THIRTY_MINUTES) -> DataFrame:
     """The daily attribution on real 30-minute sessions of event times."""
     rule = (lambda p, c: minute_boundaries(p, c) > gap_minutes)
-    tagged = add_global_session_id(sessionize(timed_base(events), "uuid", "created_at", rule))
+    tagged = add_global_session_id(sessionize(staged(timed_base(events), "timed-events"), "uuid", "created_at", rule))
     label = (F.when(_is_conversion(), LAST_TOUCH)
              .when(F.col("user_session_id") == 1, FIRST_TOUCH))
     rows = tagged.withColumn("campaign_touchpoint", label)
@@ -263,7 +263,7 @@ def session_first_last_touch(events: DataFrame, gap_minutes: int = THIRTY_MINUTE
             .select("uuid", "created_at", "name", "type_of_conversion", "campaign_channel")
             .distinct())
     rule = (lambda p, c: minute_boundaries(p, c) > gap_minutes)
-    tagged = sessionize(rows, "uuid", "created_at", rule)
+    tagged = sessionize(staged(rows, "timed-events"), "uuid", "created_at", rule)
     touches = tagged.where((F.col("name") == "campaign_touchpoint") & _is_touch())
     order = F.struct("created_at", "campaign_channel")
     return (touches.groupBy("uuid", F.col("user_session_id").alias("session_id"))
@@ -295,7 +295,7 @@ def build_sessions(events: DataFrame, gap: GapRule | None = None) -> DataFrame:
     share a session; ``session_id`` numbers all sessions by user, then start."""
     rule = gap or one_hour_rule
     times = _timed(events).select("uuid", "created_at").distinct()
-    tagged = sessionize(times, "uuid", "created_at", rule)
+    tagged = sessionize(staged(times, "event-times"), "uuid", "created_at", rule)
     per_session = (tagged.groupBy("uuid", "user_session_id")
                    .agg(F.min("created_at").alias("session_start"),
                         F.max("created_at").alias("session_end")))
@@ -364,8 +364,10 @@ def _paths(runs: DataFrame, sep: str = " > ") -> DataFrame:
 def conversion_paths(events: DataFrame) -> DataFrame:
     """Most common channel paths of users before their first purchase event
     (repeated events removed, consecutive equal channels merged)."""
-    first = _first_purchase_times(events)
-    touches = (_timed(events).where(_is_touch())
+    timed = staged(_timed(events).select("uuid", "created_at", "campaign_channel", "type_of_conversion")
+                   .distinct(), "timed-events")
+    first = _first_purchase_times(timed)
+    touches = (timed.where(_is_touch())
                .join(first, "uuid")
                .where(F.col("created_at") < F.col("first_purchase_at")))
     paths = _paths(_merged_touch_runs(touches))

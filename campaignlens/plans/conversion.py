@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.plans.events import EVENTS_SQL
 from campaignlens.sources import events as ev
-from campaignlens.sources.tables import Tables
+from campaignlens.sources.tables import Tables, staged
 
 
 def conversion_base(events: DataFrame) -> DataFrame:
@@ -29,11 +29,14 @@ BASE_SQL = EVENTS_SQL + """
 """
 
 
-def first_purchase_dates(events: DataFrame) -> DataFrame:
+def first_purchase_dates(base: DataFrame) -> DataFrame:
     """Earliest purchase day per user, event country and campaign, over the
-    groups holding registrations or purchases (null when only registrations)."""
+    groups holding registrations or purchases (null when only registrations).
+
+    ``base`` is the result of :func:`conversion_base`.
+    """
     t = F.col("type")
-    return (conversion_base(events).where(t.isin(*ev.CONVERSION_TYPES))
+    return (base.where(t.isin(*ev.CONVERSION_TYPES))
             .groupBy("uuid", "country", "campaign_name")
             .agg(F.min(F.when(t == "purchases", F.col("day"))).alias("pur_date")))
 
@@ -44,10 +47,12 @@ FROM b WHERE type IN ('registrations', 'purchases') GROUP BY 1, 2, 3
 """
 
 
-def first_registration_campaign(events: DataFrame) -> DataFrame:
+def first_registration_campaign(base: DataFrame) -> DataFrame:
     """Each user's first registration day and, per event country, the least
-    campaign among all their events of that day (whatever their type)."""
-    base = conversion_base(events)
+    campaign among all their events of that day (whatever their type).
+
+    ``base`` is the result of :func:`conversion_base`.
+    """
     first_reg = (base.where(F.col("uuid").isNotNull() & (F.col("type") == "registrations"))
                  .groupBy("uuid").agg(F.min("day").alias("min_reg_date"))
                  .where(F.col("min_reg_date").isNotNull()))
@@ -75,8 +80,9 @@ def avg_days_to_purchase(events: DataFrame) -> DataFrame:
     row of that user, as the analysis was first defined; purchases before
     registration give negative days.
     """
-    p = first_purchase_dates(events).where(F.col("pur_date").isNotNull())
-    r = first_registration_campaign(events).select(
+    base = staged(conversion_base(events), "conversion-base")
+    p = first_purchase_dates(base).where(F.col("pur_date").isNotNull())
+    r = first_registration_campaign(base).select(
         "uuid", "min_reg_date", "campaign_name_1reg")
     days = F.datediff("pur_date", "min_reg_date")
     return (p.join(r, "uuid")
@@ -103,11 +109,11 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_purchase_dates_job(spark, base_dir):
-    return first_purchase_dates(_events(spark, base_dir))
+    return first_purchase_dates(conversion_base(_events(spark, base_dir)))
 
 
 def first_registration_campaign_job(spark, base_dir):
-    return first_registration_campaign(_events(spark, base_dir))
+    return first_registration_campaign(staged(conversion_base(_events(spark, base_dir)), "conversion-base"))
 
 
 def avg_days_to_purchase_job(spark, base_dir):

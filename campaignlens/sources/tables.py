@@ -11,6 +11,8 @@ from pyspark.sql.types import (DateType, DecimalType, LongType, StringType,
                                StructField, StructType, TimestampNTZType,
                                TimestampType)
 
+from campaignlens.config import fresh_output_dir
+
 EVENT_LOG = StructType([
     StructField("event_payload", StringType()),
     StructField("received_at", TimestampType()),
@@ -30,6 +32,21 @@ PURCHASES = StructType([
     StructField("campaign_id", LongType()),
 ])
 
+PAYMENTS = StructType([
+    StructField("payment_id", LongType()),
+    StructField("purchase_id", LongType()),
+    StructField("date_sk", DateType()),
+    StructField("price_eu", DecimalType(18, 2)),
+    StructField("is_first_period", StringType()),
+])
+
+CAMPAIGN_SPEND = StructType([
+    StructField("spend_id", LongType()),
+    StructField("campaign_id", LongType()),
+    StructField("date_sk", DateType()),
+    StructField("spend_eu", DecimalType(18, 2)),
+])
+
 REVENUE = StructType([
     StructField("purchase_id", LongType()),
     StructField("price_eu", DecimalType(18, 2)),
@@ -60,6 +77,8 @@ SCHEMAS = {
     "users": USERS,
     "purchases": PURCHASES,
     "revenue": REVENUE,
+    "payments": PAYMENTS,
+    "campaign_spend": CAMPAIGN_SPEND,
     "sessions": SESSIONS,
     "campaigns": CAMPAIGNS,
     "country": COUNTRY,
@@ -75,6 +94,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the cluster's shared folder and read back.
+
+    For rows that a job reads several times, so that their sources are scanned
+    and parsed once whatever columns each use needs.
+    """
+    target = fresh_output_dir(rows.sparkSession, name)
+    rows.write.parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
 class Tables:
     """Lazy accessors for the tables under one folder."""
 
