@@ -688,7 +688,7 @@ def session_first_last_touch_job(spark, base_dir):
 
 
 def build_sessions_job(spark, base_dir):
-    return build_sessions(_events(spark, base_dir))
+    return staged(build_sessions(_events(spark, base_dir)), "sessions")
 
 
 def conversion_paths_job(spark, base_dir):

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignlens.config import fresh_output_dir
 from campaignlens.functions.labels import normalised_code, normalised_label
-from campaignlens.sources.tables import Tables
+from campaignlens.sources.tables import Tables, staged, write_table
 
 REVENUE_LABELS = ("first_sale", "renewal", "trial")
 
@@ -104,12 +105,13 @@ FROM r
 """
 
 
-def write_validated_revenue(checked: DataFrame, valid_dir: str, quarantine_dir: str) -> None:
+def write_validated_revenue(checked: DataFrame, valid_dir: str, quarantine_dir: str) -> DataFrame:
     """Write ``ok`` charges to the revenue table and the rest, with their
-    status, to the quarantine; both replace their folders on rerun."""
-    checked.where(F.col("status") == "ok").drop("status") \
-        .write.mode("overwrite").parquet(valid_dir)
-    checked.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_dir)
+    status, to the quarantine; returns what both tables hold.  Both replace
+    their folders on rerun."""
+    valid = write_table(checked.where(F.col("status") == "ok").drop("status"), valid_dir)
+    quarantined = write_table(checked.where(F.col("status") != "ok"), quarantine_dir)
+    return valid.withColumn("status", F.lit("ok")).unionByName(quarantined)
 
 
 def referential_integrity_report(users: DataFrame, purchases: DataFrame, revenue: DataFrame,
@@ -164,16 +166,17 @@ UNION ALL SELECT 'revenue_unknown_purchase', count(*) FROM revenue r
 
 
 def clean_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_users(Tables(spark, base_dir).users)
+    return staged(clean_users(Tables(spark, base_dir).users), "clean-users")
 
 
 def clean_purchases_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_purchases(Tables(spark, base_dir).purchases)
+    return staged(clean_purchases(Tables(spark, base_dir).purchases), "clean-purchases")
 
 
 def validate_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return validate_revenue(t.revenue, t.purchases)
+    target = fresh_output_dir(spark, "validated-revenue")
+    return write_validated_revenue(validate_revenue(t.revenue, t.purchases), f"{target}/revenue", f"{target}/quarantine")
 
 
 def referential_integrity_report_job(spark: SparkSession, base_dir: str) -> DataFrame:

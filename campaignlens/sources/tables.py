@@ -94,17 +94,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def staged(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written to the cluster's shared folder and read back.
+def write_table(rows: DataFrame, target: str) -> DataFrame:
+    """Write ``rows`` as the table in the folder ``target`` and return it.
 
-    For rows that a job reads several times, so that their sources are scanned
-    and parsed once whatever columns each use needs.
+    The table is replaced, so a rerun leaves the same one.
     """
-    target = fresh_output_dir(rows.sparkSession, name)
-    rows.write.parquet(target)
+    rows.write.mode("overwrite").parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new table in the cluster's shared folder and read back.
+
+    Also for rows that a job reads several times, so that their sources are
+    scanned and parsed once whatever columns each use needs.
+    """
+    return write_table(rows, fresh_output_dir(rows.sparkSession, name))
+
+
 class Tables:
     """Lazy accessors for the tables under one folder."""
 
