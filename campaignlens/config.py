@@ -45,6 +45,12 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{_uuid.uuid4().hex}")
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Size of the files at or below ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the file system that its scheme names."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -252,6 +252,11 @@ def _is_touch() -> Column:
     return (F.col("type_of_conversion").isNull() & F.col("campaign_channel").isNotNull())
 
 
+def is_touch_event() -> Column:
+    """An event named ``campaign_touchpoint`` with a channel and no conversion type."""
+    return F.coalesce((F.col("name") == "campaign_touchpoint") & _is_touch(), F.lit(False))
+
+
 def session_first_last_touch(events: DataFrame, gap_minutes: int = THIRTY_MINUTES) -> DataFrame:
     """Earliest and latest campaign touch channel of each 30-minute session.
 
@@ -264,7 +269,7 @@ def session_first_last_touch(events: DataFrame, gap_minutes: int = THIRTY_MINUTE
             .distinct())
     rule = (lambda p, c: minute_boundaries(p, c) > gap_minutes)
     tagged = sessionize(staged(rows, "timed-events"), "uuid", "created_at", rule)
-    touches = tagged.where((F.col("name") == "campaign_touchpoint") & _is_touch())
+    touches = tagged.where(is_touch_event())
     order = F.struct("created_at", "campaign_channel")
     return (touches.groupBy("uuid", F.col("user_session_id").alias("session_id"))
             .agg(F.min_by("campaign_channel", order).alias("first_touchpoint_channel"),

@@ -330,7 +330,8 @@ def merge_overlapping_sessions(sessions: DataFrame) -> DataFrame:
     swept = intervals.max_before(rows, "uuid", _start_day(), order, "session_end", "_prev_end")
     flagged = swept.withColumn("_opens", F.when(
         F.col("_prev_end").isNull() | (F.col("session_start") > F.col("_prev_end")), 1).otherwise(0))
-    numbered = intervals.running_sum(flagged, "uuid", _start_day(), order, "_opens", "_visit")
+    # Of exact copies, the one that opens the visit comes first.
+    numbered = intervals.running_sum(flagged, "uuid", _start_day(), [*order, F.desc("_opens")], "_opens", "_visit")
     return (numbered.groupBy("uuid", "_visit")
             .agg(F.min("session_start").alias("visit_start"), F.max("session_end").alias("visit_end"),
                  F.count_distinct("session_id").alias("nr_sessions"),

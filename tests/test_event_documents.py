@@ -45,8 +45,8 @@ def test_a_rerun_leaves_the_same_tables(spark, tmp_path):
         assert {(r.uuid, r.os_version, r.latitude) for r in D.typed_documents(table).collect()} == {
             (1, "14.1", None), (2, "10", None), (3, "14.10", None), (4, "11", 1.5), (5, None, None),
             (6, "0.00000015", None)}
-        assert [r[0] for r in table.selectExpr(
-            "variant_get(event_payload, '$.meta.new_field.deep[1]', 'int')").dropna().collect()] == [2]
+        deep = table.selectExpr("variant_get(event_payload, '$.meta.new_field.deep[1]', 'int') as deep")
+        assert [r.deep for r in deep.where("deep is not null").collect()] == [2]
         assert sorted(r.reason for r in spark.read.parquet(refused).collect()) == [
             "empty", "malformed", "not_object", "null", "repeated_key"]
     assert D.typed_documents(table.limit(0)).count() == 0
