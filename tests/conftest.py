@@ -11,7 +11,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["event_log", "users", "purchases", "revenue", "sessions", "campaigns", "country"]
+TABLES = ["event_log", "users", "purchases", "revenue", "payments", "campaign_spend", "sessions", "campaigns",
+          "country"]
 
 
 def data_root() -> str:
