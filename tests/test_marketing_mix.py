@@ -29,14 +29,14 @@ def test_a_known_response_is_found():
 def test_useless_spend_has_no_effect(spark):
     draw = np.random.default_rng(2)
     first = date(2020, 1, 1)
-    rows = [(name, first + timedelta(d), float(draw.integers(0, 500)), int(9 - d // 100), first, first + timedelta(399))
-            for name in ("a", "b") for d in range(400) if d % 5]
+    rows = [(name, first + timedelta(d), float(draw.integers(0, 500)), int(draw.poisson(5)), first, first + timedelta(399))
+            for name in ("a", "b") for d in range(400)]
     table = spark.createDataFrame(rows + [("unpaid", first, 0.0, 3, first, first + timedelta(399))],
                                   "campaign_name string, day date, spend double, registrations long, "
                                   "first_day date, last_day date")
     found = M.marketing_mix_model(table).collect()
     assert {r.campaign_name for r in found} == {"a", "b"} and all(r.nr_days == 400 for r in found)
-    assert all(r.registrations_from_spend_per_day < 2 for r in found)
+    assert all(r.registrations_from_spend_per_day < 1 for r in found)
     assert M.marketing_mix_model(table.limit(0)).count() == 0
 
 
