@@ -209,7 +209,7 @@ def test_benchmark_items_are_found_after_edits(spark, documents, nothing):
         leaks.append((1000 + k, " ".join([sentence(draw, 50), *words, sentence(draw, 50)])))
     docs = documents.select("doc_id", "text").union(spark.createDataFrame(leaks, "doc_id bigint, text string"))
     found = {(r.doc_id, r.item_id): r.edits for r in decontamination.find_items(docs, benchmark).collect()}
-    assert found == {(1000, 0): 1, (1001, 1): 1, (1002, 2): 1}
+    assert found == {(1000, 0): 1, (1001, 1): 1, (1002, 2): 1, (3, 5): 0, (4, 5): 0}
     assert decontamination.find_items(nothing, benchmark).count() == 0
 
 
@@ -231,6 +231,40 @@ def test_benchmark_items_are_found_wherever_the_edits_lie(spark):
     assert {(r.doc_id, r.item_id): r.edits for r in decontamination.find_items(table, benchmark).collect()} == want
 
 
+def least_edits(item: list[str], text: list[str]) -> int:
+    """Plain table of the edits that make ``item`` part of ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        before, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(before[j - 1] + (word != other), before[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_benchmark_search_equals_a_plain_comparison(spark):
+    draw = random.Random(11)
+    items = [sentence(draw, n).split() for n in [*range(1, 12)] * 4 + [16, 23, 31, 40] * 6] + [list("早上好世界和平"), ["hello", "world"]]
+    docs = [[w for item in draw.sample(items, 2) for w in sentence(draw, 8).split() + item] for _ in range(40)]
+    for item in items:
+        for _ in range(3):
+            words = list(item)
+            for _ in range(draw.randrange(len(item) // 4 + 2)):
+                at = draw.randrange(len(words) + 1)
+                words[at:at + draw.randrange(2)] = draw.choice([[], ["added"]])
+            docs.append(sentence(draw, 12).split() + words + sentence(draw, 12).split())
+    texts = ["".join(d[:12]) + "".join(d[12:]) if "早" in d else " ".join(d) for d in docs]
+    docs = [re.findall(r"[a-z0-9]+|[^a-z0-9\s]", t) for t in texts]
+    want = {(d, i): e for d, words in enumerate(docs) for i, item in enumerate(items)
+            if (e := least_edits(item, words)) <= len(item) // 4}
+    benchmark = spark.createDataFrame([(i, ("" if "早" in w else " ").join(w)) for i, w in enumerate(items)],
+                                      "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in decontamination.find_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), benchmark).collect()}
+    assert found.items() <= want.items()
+    assert len(found) >= 0.98 * len(want)
+    assert {k for k, edits in want.items() if not edits} <= found.keys()
+
+
 def test_languages_are_told_apart(spark, documents, nothing):
     draw = random.Random(3)
     words = {"aa": ["kato", "mika", "tuli"], "bb": ["schwer", "dicht", "macht"]}
