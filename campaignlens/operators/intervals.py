@@ -82,8 +82,10 @@ def containment_pairs(sessions: DataFrame) -> DataFrame:
     repeated pairs.  When a's start precedes its end, every container b
     covers a's start day, so b is spread over the days it spans and the pair
     search is an equi-join on ``(uuid, day)``: the work per user grows with
-    the sessions of one day, not of a whole history.  Rows whose end precedes
-    their start (bad records) are matched by user alone.
+    the sessions of one day, not of a whole history.  A bad record, whose end
+    precedes its start, is contained by all intervals that meet the time
+    between its end and its start; it is spread over these days instead, and
+    such a pair is taken on the first day that both share.
     """
     s = sessions.where(F.col("uuid").isNotNull() & F.col("session_start").isNotNull()
                        & F.col("session_end").isNotNull())
@@ -93,13 +95,13 @@ def containment_pairs(sessions: DataFrame) -> DataFrame:
     contains = ((F.col("session_start") >= F.col("b_start"))
                 & (F.col("session_end") <= F.col("b_end"))
                 & (F.col("session_id") != F.col("container_session_id")))
-    a_ok = a.where(F.col("session_start") <= F.col("session_end")) \
-            .withColumn("_day", F.to_date("session_start"))
-    b_days = (b.where(F.col("b_start") <= F.col("b_end"))
-              .withColumn("_day", F.explode(days_spanned(F.col("b_start"), F.col("b_end")))))
-    regular = (a_ok.join(b_days, (a_ok["uuid"] == b_days["b_uuid"]) & (a_ok["_day"] == b_days["_day"]))
-               .where(contains))
-    a_bad = a.where(F.col("session_start") > F.col("session_end"))
-    inverted = a_bad.join(b, a_bad["uuid"] == b["b_uuid"]).where(contains)
-    cols = ["uuid", "session_id", "session_start", "session_end", "container_session_id"]
-    return regular.select(*cols).unionByName(inverted.select(*cols))
+    start, end, b_start, b_end = (F.col(c) for c in ("session_start", "session_end", "b_start", "b_end"))
+    a_days = a.withColumn("_day", F.explode(F.when(start <= end, F.array(F.to_date(start)))
+                                            .otherwise(days_spanned(end, start))))
+    b_days = b.withColumn("_b_day", F.explode(F.when(b_start <= b_end, days_spanned(b_start, b_end))
+                                              .otherwise(F.array(F.to_date(b_start)))))
+    shared_first = ((start <= end) | (b_start > b_end)
+                    | (F.col("_day") == F.greatest(F.to_date(b_start), F.to_date(end))))
+    return (a_days.join(b_days, (F.col("uuid") == F.col("b_uuid")) & (F.col("_day") == F.col("_b_day")))
+            .where(contains & shared_first)
+            .select("uuid", "session_id", "session_start", "session_end", "container_session_id"))

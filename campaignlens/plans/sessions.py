@@ -380,7 +380,8 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
 
     Each id's interval is cut into its days; every piece adds +1 at its
     start and -1 at its end (after the +1s of that instant, intervals being
-    closed).  The running count per day is split by hour.
+    closed).  Pieces that start or end at the same instant are counted first,
+    and the running count per day is split by minute.
     """
     iv = (_one_interval_per_id(sessions)
           .where(F.col("session_end").isNotNull() & (F.col("session_end") >= F.col("session_start"))))
@@ -393,8 +394,9 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
                 F.least("session_end", last_instant).alias("pe")))
     deltas = (pieces.select("day", F.col("ps").alias("t"), F.lit(1).alias("delta"))
               .unionByName(pieces.select("day", F.col("pe").alias("t"), F.lit(-1).alias("delta"))))
-    order = [F.asc("t"), F.desc("delta")]
-    counted = intervals.running_sum(deltas, "day", F.hour("t"), order, "delta", "open")
+    deltas = deltas.groupBy("day", "t", F.col("delta").alias("sign")).agg(F.sum("delta").alias("delta"))
+    minute = F.hour("t") * 60 + F.minute("t")
+    counted = intervals.running_sum(deltas, "day", minute, [F.asc("t"), F.desc("sign")], "delta", "open")
     return counted.groupBy("day").agg(F.max("open").cast("bigint").alias("peak_sessions"))
 
 
