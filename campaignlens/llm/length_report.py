@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campaignlens.llm.library_tokens import text_encoder
-from campaignlens.llm.texts import read_documents, slices, tokenizer_json
+from campaignlens.llm.texts import read_documents, slices, stored, tokenizer_json
 
 BLOCK = 1024
 
@@ -72,4 +72,5 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 def token_length_report(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals of all documents for every context limit."""
-    return context_limits(length_histogram(read_documents(spark, folder), tokenizer_json()))
+    lengths = stored(length_histogram(read_documents(spark, folder), tokenizer_json()), "text-lengths")
+    return context_limits(lengths)
