@@ -169,6 +169,14 @@ def test_equal_texts_meet_although_all_shards_are_full(spark, hot):
     assert len({shard[k] for k in range(2 * pairs, len(rows))}) == (6 if hot else 0)
 
 
+def test_repeated_rows_and_groups_of_all_sizes_stay_together(spark):
+    rows = [(group, f"text {group}") for group in range(3_000) for _ in range(1 + group % 4)] + [(9_999, None)] * 50
+    found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), shards=4).collect()
+    sizes = [sum(r.shard == s for r in found) for s in range(4)]
+    assert sum(sizes) == len(rows) and max(sizes) - min(sizes) <= 1
+    assert len({(r.doc_id, r.shard) for r in found if r.doc_id < 9_999}) == 3_000
+
+
 def test_chat_format_is_reversible_and_masks_assistant_texts(spark):
     turns = [("user", "<|end|> <\\|text|>"), ("assistant", " <|turn|>é\n"), (None, None), ("assistant", ""),
              ("assistant", "x<")]
