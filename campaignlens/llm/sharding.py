@@ -16,6 +16,7 @@ A group is parted only if no shard has room for it.
 
 from __future__ import annotations
 
+import json
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +30,7 @@ SHARDS = 16
 SPLITS = 64
 # A group of at least this part of a shard is large; all shards hold at most this many times as many.
 LARGE_PART = 64
+PART = ("link", "first", "last", "shard")
 
 
 def _bucket(column: str) -> Column:
@@ -76,7 +78,7 @@ def propagate(groups: DataFrame, rooms: list[int], turn: int) -> DataFrame:
 
 
 def settle(groups: list, rooms: list[int]) -> list[tuple[int, int, int, int]]:
-    """Shards of a few groups, the largest first, as (link, first member, last member, shard).
+    """Shards of a few groups, the largest first, as in ``PART``: link, first and last member, shard.
 
     Uses up ``rooms``.  A group that fits nowhere fills the roomiest shards.
     """
@@ -128,7 +130,9 @@ def assign_shards(documents: DataFrame, key: str = "doc_id", text: str = "text",
     parts += settle(waiting.collect(), rooms)
 
     # Few enough to be sent to all tasks, so that a very large group is not joined in one.
-    known = F.broadcast(spark.createDataFrame(parts, "link bigint, first bigint, last bigint, shard int"))
+    known = F.broadcast(spark.range(1).select(F.inline(F.from_json(
+        F.lit(json.dumps([dict(zip(PART, part)) for part in parts])),
+        "array<struct<link:bigint,first:bigint,last:bigint,shard:int>>"))))
     members = number_within_key(rows.join(known.select("link").distinct(), "link", "left_semi"), "link",
                                 [F.col("key")], _bucket("key"), "member")
     moved = members.join(known, "link").where("member between first and last")
