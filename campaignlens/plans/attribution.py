@@ -407,13 +407,15 @@ def _touch_rows(events: DataFrame) -> DataFrame:
 
 def purchase_amounts(purchases: DataFrame, revenue: DataFrame) -> DataFrame:
     """Distinct (purchase_id, uuid, date_sk) buyer rows with their summed
-    ``first_sale`` amount; purchases without such a charge are left out."""
+    ``first_sale`` amount; purchases without such a charge are left out.
+
+    Both tables grow together, so neither is broadcast."""
     amounts = (revenue.where((F.col("is_first_period") == "first_sale")
                              & F.col("price_eu").isNotNull())
                .groupBy("purchase_id").agg(F.sum("price_eu").alias("amount")))
     return (purchases.where(F.col("uuid").isNotNull())
             .select("purchase_id", "uuid", "date_sk").distinct()
-            .join(amounts, "purchase_id"))
+            .join(amounts.hint("merge"), "purchase_id"))
 
 
 PURCHASE_AMOUNTS_SQL = """
@@ -471,55 +473,53 @@ FROM m GROUP BY 1
 """
 
 
-def _window_touch_counts(events: DataFrame, purchases: DataFrame, revenue: DataFrame,
-                         days: int) -> tuple[DataFrame, DataFrame]:
-    """(purchase rows with amount, per purchase and touch day-channel counts
-    within the ``days``-day look-back window)."""
-    bought = purchase_amounts(purchases, revenue).withColumn(
-        "_pk", F.struct("purchase_id", "uuid", "date_sk"))
-    touch_counts = (_touch_rows(events)
-                    .groupBy("uuid", F.to_date("created_at").alias("day"), "channel")
-                    .agg(F.count(F.lit(1)).alias("n")))
-    look_back = bought.select(
-        "_pk", "uuid", "date_sk", "amount",
-        F.explode(F.sequence(F.lit(0), F.lit(days))).alias("d"))
-    look_back = look_back.withColumn("day", F.date_sub("date_sk", F.col("d")))
-    hits = look_back.join(touch_counts, ["uuid", "day"])
-    return bought, hits
-
-
-def _credit_by_weight(bought: DataFrame, hits: DataFrame, weight: Column) -> DataFrame:
-    weighted = (hits.groupBy("_pk", "amount", "channel")
-                .agg(F.sum(F.col("n") * weight).alias("w")))
-    total = F.sum("w").over(Window.partitionBy("_pk"))
-    credited = weighted.select(
-        "channel", (F.col("amount").cast("double") * F.col("w") / total).alias("credit"))
-    untouched = (bought.join(hits.select("_pk").distinct(), "_pk", "left_anti")
-                 .select(F.lit(None).cast("string").alias("channel"),
-                         F.col("amount").cast("double").alias("credit")))
-    return (credited.unionByName(untouched)
+def _credit_in_window(events: DataFrame, purchases: DataFrame, revenue: DataFrame, days: int,
+                      weight: Column) -> DataFrame:
+    """Credit each purchase's first-sale revenue to the buyer's touches of the
+    last ``days`` days, in proportion to ``weight``, which may use ``age``:
+    the days from the touch to the purchase.
+
+    A user's purchases of one day share their touches, so they are credited as
+    one sum.  The calendar is cut into blocks as long as the look-back: a touch
+    can only count for purchases of its own block and the next, so both sides
+    meet by user and block.  The merge join keeps either side off the driver.
+    """
+    def block(day: str) -> Column:
+        return F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / F.lit(days + 1))
+
+    bought = (purchase_amounts(purchases, revenue).groupBy("uuid", "date_sk")
+              .agg(F.sum("amount").cast("double").alias("amount"))
+              .withColumn("block", block("date_sk")))
+    touches = (_touch_rows(events)
+               .groupBy("uuid", F.to_date("created_at").alias("day"), "channel")
+               .agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("block", F.explode(F.array(block("day"), block("day") + 1)))
+               .withColumnsRenamed({"uuid": "toucher", "block": "near"}))
+    age = F.datediff("date_sk", "day")
+    met = (bought.join(touches.hint("merge"), (F.col("uuid") == F.col("toucher")) & (F.col("block") == F.col("near"))
+                       & age.between(0, days), "left")
+           .withColumn("age", age))
+    sale = ["uuid", "block", "date_sk"]
+    weighted = met.groupBy(*sale, "amount", "channel").agg(F.sum(F.col("n") * weight).alias("w"))
+    share = F.coalesce(F.col("w") / F.sum("w").over(Window.partitionBy(*sale)), F.lit(1.0))
+    return (weighted.select("channel", (F.col("amount") * share).alias("credit"))
             .groupBy("channel").agg(F.sum("credit").alias("credited_eu")))
 
 
 def linear_attribution_by_channel(events: DataFrame, purchases: DataFrame, revenue: DataFrame,
                                   days: int = 30) -> DataFrame:
     """Split each purchase's first-sale revenue equally over the buyer's
-    touches dated up to ``days`` days before it (purchase day included).
-
-    The look-back is an equi-join on (user, day): each purchase is spread
-    over its ``days + 1`` days and meets the per-day touch counts there.
-    """
-    bought, hits = _window_touch_counts(events, purchases, revenue, days)
-    return _credit_by_weight(bought, hits, F.lit(1.0))
+    touches dated up to ``days`` days before it (purchase day included);
+    purchases without such a touch are credited to the null channel."""
+    return _credit_in_window(events, purchases, revenue, days, F.lit(1.0))
 
 
 def time_decay_attribution(events: DataFrame, purchases: DataFrame, revenue: DataFrame,
                            half_life_days: float = 7.0, days: int = 30) -> DataFrame:
     """As :func:`linear_attribution_by_channel`, weighting a touch ``d`` days
     before the purchase by ``2 ** (-d / half_life_days)``."""
-    bought, hits = _window_touch_counts(events, purchases, revenue, days)
-    weight = F.pow(F.lit(2.0), -F.col("d") / F.lit(float(half_life_days)))
-    return _credit_by_weight(bought, hits, weight)
+    weight = F.pow(F.lit(2.0), -F.col("age") / F.lit(float(half_life_days)))
+    return _credit_in_window(events, purchases, revenue, days, weight)
 
 
 def _window_credit_sql(weight: str) -> str:

@@ -10,6 +10,7 @@ import tempfile
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ["event_log", "users", "purchases", "revenue", "payments", "campaign_spend", "sessions", "campaigns",
           "country"]
@@ -50,6 +51,16 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def counting_reads(rows):
+    """``rows``, and an accumulator of how many of them jobs have read so far."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(_) -> bool:
+        read.add(1)
+        return True
+    return rows.where(F.udf(count, "boolean").asNondeterministic()(F.lit(1))), read
+
+
 def _norm(v):
     if v is None:
         return None

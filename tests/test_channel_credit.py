@@ -18,7 +18,7 @@ from campaignlens.plans import sessions as SE
 from campaignlens.plans import events as E
 from campaignlens.sources import events as ev
 from campaignlens.sources.tables import Tables
-from conftest import sf_dir
+from conftest import counting_reads, sf_dir
 
 SCHEMA = "uuid bigint, created_at timestamp_ntz, campaign_channel string, type_of_conversion string"
 
@@ -58,6 +58,22 @@ def test_markov_removal_effects_by_hand(events):
     assert math.isclose(got["B"]["credited_conversions"], 2.25, rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("credit", [A.linear_attribution_by_channel])
+def test_window_credit_reads_the_events_once_and_broadcasts_no_purchase_days(spark, events, credit):
+    # Made-up purchases of users 1 (after touches of A, B and C), 2 (a month and a day after A) and 5 (no touch).
+    purchases = spark.sql("""select * from values (10L, 1L, date'2022-03-01'), (11L, 1L, date'2022-03-31'),
+        (12L, 2L, date'2022-04-01'), (13L, 5L, date'2022-03-01') as t(purchase_id, uuid, date_sk)""")
+    revenue = spark.sql("""select purchase_id, 30.00BD as price_eu, 'first_sale' as is_first_period
+        from values (10L), (11L), (12L), (13L) as t(purchase_id)""")
+    counted, read = counting_reads(events)
+    found = credit(counted, purchases, revenue)
+    got = {r.channel: round(r.credited_eu, 6) for r in found.collect()}
+    assert got == {"A": 20.0, "B": 20.0, "C": 20.0, None: 60.0}
+    assert read.value == len(ROWS)
+    joins = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+    assert [line for line in joins if "uuid" in line and "Broadcast" in line] == []
+
+
 def _shapley_brute(seen_sets: list[frozenset]) -> dict[str, float]:
     """Shapley values of v(T) = number of buyers whose channels all lie in
     T, by averaging marginal gains over every order of the players."""
