@@ -58,7 +58,7 @@ def test_markov_removal_effects_by_hand(events):
     assert math.isclose(got["B"]["credited_conversions"], 2.25, rel_tol=1e-9)
 
 
-@pytest.mark.parametrize("credit", [A.linear_attribution_by_channel])
+@pytest.mark.parametrize("credit", [A.linear_attribution_by_channel, A.time_decay_attribution])
 def test_window_credit_reads_the_events_once_and_broadcasts_no_purchase_days(spark, events, credit):
     # Made-up purchases of users 1 (after touches of A, B and C), 2 (a month and a day after A) and 5 (no touch).
     purchases = spark.sql("""select * from values (10L, 1L, date'2022-03-01'), (11L, 1L, date'2022-03-31'),
