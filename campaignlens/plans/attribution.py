@@ -557,13 +557,14 @@ def channel_transitions(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     (all touches if none) with consecutive equal channels merged, then
     conversion if they purchased, else null.
     """
-    timed = _timed(events)
+    timed = staged(_timed(events).select("uuid", "created_at", "campaign_channel", "type_of_conversion"),
+                   "timed-events")
     users = timed.select("uuid").distinct()
-    first = _first_purchase_times(events)
+    first = staged(_first_purchase_times(timed), "first-purchases")
     touches = (timed.where(_is_touch()).join(first, "uuid", "left")
                .where(F.col("first_purchase_at").isNull()
                       | (F.col("created_at") < F.col("first_purchase_at"))))
-    runs = _merged_touch_runs(touches)
+    runs = staged(_merged_touch_runs(touches), "touch-runs")
     steps = runs.select(F.coalesce("prev_channel", F.lit(START)).alias("src"),
                         F.col("channel").alias("dst"))
     last = (runs.groupBy("uuid")
@@ -648,8 +649,10 @@ def shapley_channel_attribution(events: DataFrame) -> DataFrame:
     the user saw - exact and computed with one grouped aggregate.  Users who
     saw no channel before buying are credited to the null channel.
     """
-    first = _first_purchase_times(events)
-    seen = (_timed(events).where(_is_touch()).join(first, "uuid")
+    timed = staged(_timed(events).where(_is_touch() | (F.col("type_of_conversion") == "purchases"))
+                   .select("uuid", "created_at", "campaign_channel", "type_of_conversion"), "timed-events")
+    first = _first_purchase_times(timed)
+    seen = (timed.where(_is_touch()).join(first, "uuid")
             .where(F.col("created_at") < F.col("first_purchase_at"))
             .select("uuid", F.col("campaign_channel").alias("channel")).distinct())
     sizes = seen.groupBy("uuid").agg(F.count(F.lit(1)).alias("k"))

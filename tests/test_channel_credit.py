@@ -58,6 +58,13 @@ def test_markov_removal_effects_by_hand(events):
     assert math.isclose(got["B"]["credited_conversions"], 2.25, rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("credit", [A.markov_channel_attribution, A.shapley_channel_attribution])
+def test_channel_credit_reads_the_events_once(events, credit):
+    counted, read = counting_reads(events)
+    credit(counted).collect()
+    assert read.value == len(ROWS)
+
+
 @pytest.mark.parametrize("credit", [A.linear_attribution_by_channel, A.time_decay_attribution])
 def test_window_credit_reads_the_events_once_and_broadcasts_no_purchase_days(spark, events, credit):
     # Made-up purchases of users 1 (after touches of A, B and C), 2 (a month and a day after A) and 5 (no touch).
