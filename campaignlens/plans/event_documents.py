@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from campaignlens.config import fresh_output_dir
 from campaignlens.plans.events import EVENTS_SQL
 from campaignlens.sources import events as ev
-from campaignlens.sources.tables import Tables
+from campaignlens.sources.tables import Tables, staged
 
 DOCUMENTS_SCHEMA = "event_payload variant, received_at timestamp"
 # As many places as a double can have after the point.
@@ -27,7 +27,9 @@ def event_documents(event_log: DataFrame) -> DataFrame:
     ``repeated_key`` for an object that names a key twice, or null.
     """
     payload = F.col("event_payload")
-    read = ev.with_parsed(event_log).withColumn("_document", F.try_parse_json(payload))
+    # As in with_parsed, the explode keeps filters on the document from parsing it again.
+    read = (ev.with_parsed(event_log)
+            .select("*", F.explode(F.array(F.try_parse_json(payload))).alias("_document")))
     problem = F.coalesce(ev.payload_problem(payload, F.col("_p")),
                          F.when(F.col("_document").isNull(), F.lit("repeated_key")))
     return read.select("event_payload", "_document", "received_at", problem.alias("reason"))
@@ -36,9 +38,11 @@ def event_documents(event_log: DataFrame) -> DataFrame:
 def write_event_documents(event_log: DataFrame, documents_dir: str, refused_dir: str) -> None:
     """Write the document table, and refused rows with their reason beside it.
 
-    Both writes replace their folders, so a rerun leaves the same tables.
+    Both writes replace their folders, so a rerun leaves the same tables.  The
+    parsed rows are stored first, so that the log is parsed once for both.
     """
-    rows = event_documents(event_log)
+    refused_payload = F.when(F.col("reason").isNotNull(), F.col("event_payload"))
+    rows = staged(event_documents(event_log).withColumn("event_payload", refused_payload), "parsed-events")
     (rows.where("reason is null").select(F.col("_document").alias("event_payload"), "received_at")
      .write.mode("overwrite").parquet(documents_dir))
     (rows.where("reason is not null").select("event_payload", "received_at", "reason")

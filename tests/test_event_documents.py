@@ -9,7 +9,7 @@ import pytest
 from campaignlens.plans import event_documents as D
 from campaignlens.plans import events as E
 from campaignlens.sources.tables import EVENT_LOG, Tables
-from conftest import assert_same, duck, sf_dir, spark_rows
+from conftest import assert_same, counting_reads, duck, sf_dir, spark_rows
 
 AT = dt.datetime(2021, 3, 1)
 PAYLOADS = [
@@ -35,6 +35,12 @@ def test_documents_equal_the_typed_log_where_versions_are_texts_or_integers(spar
     assert spark_rows(D.typed_documents(documents)) == spark_rows(E.ingest_event_log(log))
 
 
+def test_the_log_is_read_once(spark, tmp_path):
+    log, read = counting_reads(spark.createDataFrame([(p, AT) for p in PAYLOADS], EVENT_LOG).coalesce(1))
+    D.write_event_documents(log, str(tmp_path / "good"), str(tmp_path / "refused"))
+    assert read.value == len(PAYLOADS)
+
+
 def test_a_rerun_leaves_the_same_tables(spark, tmp_path):
     log = spark.createDataFrame([(p, AT) for p in PAYLOADS], EVENT_LOG)
     good, refused = str(tmp_path / "good"), str(tmp_path / "refused")
