@@ -8,8 +8,8 @@ partitions, and each set only needs signatures for one partition more than it
 may differ in.  Taking the partitions with the most shingles keeps the rule
 exact, because the fullest partition that two sets share is then among the
 chosen ones of both, and it avoids empty partitions that fit any document.
-Any other order of partitions by content does as well, so those that a sample
-shows to be common, such as parts of a passage many documents quote, come last.
+Any other order of partitions by content does as well, so those that are
+common, such as parts of a passage many documents quote, come last.
 P depends on a band of sizes; sets near the end of a band also join the next.
 
 Equal sets form one class and only its first document takes part.  In a large
@@ -216,8 +216,7 @@ def _common_signatures(texts: DataFrame, anew: bool = False) -> np.ndarray:
 
 def _summaries(texts: DataFrame) -> DataFrame:
     """``id``, ``n``, ``digest``, ``signatures`` and ``sketch`` of every text."""
-    common = texts.sparkSession.sparkContext.broadcast(
-        _common_signatures(texts.where(F.pmod(F.xxhash64("id"), F.lit(10)) == 0)))
+    common = texts.sparkSession.sparkContext.broadcast(_common_signatures(texts))
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         offsets, hashes = shingle_sets(batch.column(1))

@@ -130,6 +130,15 @@ def test_near_duplicates_are_linked_across_the_end_of_a_size_band(spark, monkeyp
     assert found == components_by_force(copies)
 
 
+def test_signatures_avoid_a_passage_that_a_few_documents_quote(spark):
+    draw = random.Random(3)
+    passage = sentence(draw, 60)
+    quoting = [(i, f"{sentence(draw, 60)} {passage} {sentence(draw, 60)}") for i in range(9)]
+    found = near_duplicates._summaries(spark.createDataFrame(quoting, "id bigint, text string"))
+    shared = found.select(F.explode("signatures").alias("s")).groupBy("s").count().where("count > 2")
+    assert shared.count() == 0
+
+
 def test_fingerprints_estimate_likeness(spark):
     draw = random.Random(1)
     pairs = []
