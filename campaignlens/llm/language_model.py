@@ -8,8 +8,8 @@ whose products with the vectors of all classes are the scores.  It learns from
 every token of every training document by noise-contrastive estimation: in
 each pass all tasks start from the same weights, train on their own texts, and
 the mean of what they reach, weighted by tokens, starts the next pass.  When
-texts are scored, one batched matrix product per set of contexts normalises
-the scores.  Within a class, words follow their smoothed counts.
+texts are scored, one matrix product normalises the scores of all contexts.
+Within a class, words follow their smoothed counts.
 
 Counts cover every word of every training document.  The most frequent words
 travel to the tasks; the others meet their counts in a join.
@@ -71,10 +71,13 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
             .mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
 
 
+PAIRS = np.arange(CLASSES * VECTOR).reshape(2 * CLASSES, VECTOR // 2)
+
+
 def add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """Add each row to the row of ``total`` that ``at`` names; several may name the same."""
-    cell = at[:, None] * total.shape[1] + np.arange(total.shape[1])
-    total += np.bincount(cell.ravel(), rows.ravel(), total.size).reshape(total.shape)
+    """Add each row to the vector of ``total`` that ``at`` names; several may name the same."""
+    # Seen as complex numbers, floats are added two at a time.
+    np.add.at(total.reshape(-1).view(np.complex64), PAIRS[at].ravel(), rows.reshape(-1).view(np.complex64))
 
 
 class LogBilinear:
@@ -88,77 +91,95 @@ class LogBilinear:
         self.target = draw.normal(0, 0.05, (CLASSES, VECTOR)).astype(np.float32)
         self.near, self.far = (np.eye(VECTOR, dtype=np.float32) * w for w in (1.0, 0.5))
         self.noise_share = share / share.sum()
-        self.squares = {n: np.full_like(getattr(self, n), 1e-2) for n in WEIGHTS}
-        self.normaliser: np.ndarray | None = None
-
-    def predict(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return self.context[second] @ self.near + self.context[first] @ self.far
+        self.squares = np.full(sum(getattr(self, n).size for n in WEIGHTS), 1e-2, np.float32)
+        self.tables: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
 
     def state(self) -> np.ndarray:
-        """All that training changes, as one array."""
-        return np.concatenate([x.ravel() for n in WEIGHTS for x in (getattr(self, n), self.squares[n])])
+        """All that training changes, as one array: the weights, then the sums of their squared steps."""
+        return np.concatenate([*(getattr(self, n).ravel() for n in WEIGHTS), self.squares])
 
     def restore(self, state: np.ndarray) -> None:
         """Take over what :meth:`state` returned."""
-        at = 0
-        for n in WEIGHTS:
-            for x in (getattr(self, n), self.squares[n]):
-                x[...] = state[at:at + x.size].reshape(x.shape)
-                at += x.size
+        weights, self.squares = np.split(state.astype(np.float32), 2)
+        for n, x in zip(WEIGHTS, self.parts(weights)):
+            getattr(self, n)[...] = x
+
+    def parts(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Views of one array of all weights, in the order and shapes of ``WEIGHTS``."""
+        ends = np.cumsum([getattr(self, n).size for n in WEIGHTS])
+        return [x.reshape(getattr(self, n).shape) for n, x in zip(WEIGHTS, np.split(weights, ends[:-1]))]
 
+    @np.errstate(over="ignore")  # the logistic function of very low scores is 0
     def train(self, classes: np.ndarray, texts: np.ndarray, seed: int = 1) -> None:
         """One pass of noise-contrastive estimation with Adagrad; ``texts`` is where each text begins."""
         first, second = contexts(classes, texts)
         log_noise = np.log(NOISE * self.noise_share).astype(np.float32)
+        below = np.cumsum(self.noise_share)
+        below /= below[-1]
+        state = self.state()
+        weights, squares = np.split(state, 2)
+        bias, context, target, near, far = self.parts(weights)
+        step = np.empty_like(weights)
+        to_bias, to_context, to_target, to_near, to_far = self.parts(step)
+        place = np.zeros(CLASSES, np.int64)
         draw = np.random.default_rng(seed)
         order = draw.permutation(len(classes))
+        tokens = np.stack([first, second, classes], 1).astype(np.int16)[order]
         for k in range(0, len(order), BATCH):
-            rows = order[k:k + BATCH]
-            a, b, w = first[rows], second[rows], classes[rows]
-            noise = draw.choice(CLASSES, NOISE, p=self.noise_share)
-            before, earlier, target, other = self.context[b], self.context[a], self.target[w], self.target[noise]
-            guess = before @ self.near + earlier @ self.far
-            right = np.einsum("ij,ij->i", guess, target) + self.bias[w] - log_noise[w]
-            wrong = guess @ other.T
-            wrong += self.bias[noise] - log_noise[noise]
-            up = 1 / (1 + np.exp(np.clip(right, -30, 30)))
-            # The logistic function of ``wrong``, negated, in place.
-            np.clip(wrong, -30, 30, out=wrong)
-            down = np.exp(np.negative(wrong, out=wrong), out=wrong)
+            a, b, w = tokens[k:k + BATCH].T.astype(np.int64)
+            # Each class before a token is transformed once; ``a`` and ``b`` then name its rows for either distance.
+            seen = np.flatnonzero(np.bincount(a, minlength=CLASSES) + np.bincount(b, minlength=CLASSES))
+            place[seen] = np.arange(0, 2 * len(seen), 2)
+            a, b = place[a] + 1, place[b]
+            before, both = context[seen], np.concatenate([near, far], 1)
+            moved = (before @ both).reshape(-1, VECTOR)
+            guess = moved[b]
+            guess += moved[a]
+            # A class drawn several times is compared once, and counts as often as it was drawn.
+            drawn = np.bincount(below.searchsorted(draw.random(NOISE), side="right"), minlength=CLASSES)
+            noise = np.flatnonzero(drawn)
+            offset, aim, other = bias - log_noise, target[w], target[noise]
+            up = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, aim) + offset[w]))
+            # The logistic function of the noise's scores, negated, in place.
+            down = guess @ -other.T
+            down -= offset[noise]
+            np.exp(down, out=down)
             down += 1
-            np.divide(-1, down, out=down)
-            pull = up[:, None] * target + down @ other
-            step = {n: np.zeros_like(getattr(self, n)) for n in WEIGHTS}
-            add_rows(step["target"], np.append(w, noise), np.concatenate([up[:, None] * guess, down.T @ guess]))
-            step["bias"] += np.bincount(np.append(w, noise), np.append(up, down.sum(0)), CLASSES)
-            add_rows(step["context"], np.append(b, a), np.concatenate([pull @ self.near.T, pull @ self.far.T]))
-            step["near"], step["far"] = before.T @ pull, earlier.T @ pull
-            for n in WEIGHTS:
-                mean = step[n] / np.float32(len(rows))
-                self.squares[n] += mean * mean
-                value = getattr(self, n)
-                value += np.float32(0.05) * mean / np.sqrt(self.squares[n])
+            np.divide(-drawn[noise].astype(np.float32), down, out=down)
+            aim *= up[:, None]
+            pull = down @ other
+            pull += aim
+            step[:] = 0
+            to_target[noise] = down.T @ guess
+            to_bias[:] = np.bincount(w, up, CLASSES)
+            to_bias[noise] += np.ones(len(w), np.float32) @ down
+            guess *= up[:, None]
+            add_rows(to_target, w, guess)
+            pulled = np.zeros_like(moved)
+            add_rows(pulled, b, pull)
+            add_rows(pulled, a, pull)
+            pulled = pulled.reshape(-1, 2 * VECTOR)
+            to_context[seen] = pulled @ both.T
+            to_near[:], to_far[:] = np.split(before.T @ pulled, 2, 1)
+            step /= len(w)
+            squares += step * step
+            step /= np.sqrt(squares)
+            step *= 0.05
+            weights += step
+        self.restore(state)
 
     def log_probabilities(self, classes: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token's class given the two tokens before it."""
-        if self.normaliser is None:
-            self.normaliser = np.full(CLASSES * CLASSES, np.nan, np.float32)
+        if self.tables is None:
+            near, far = ((self.context @ x).astype(np.float64) @ self.target.T for x in (self.near, self.far))
+            near += self.bias
+            top_near, top_far = near.max(1), far.max(1)
+            # A score adds up from both distances, so the sums over all classes are one matrix product.
+            sums = np.exp(far - top_far[:, None]) @ np.exp(near - top_near[:, None]).T
+            self.tables = near, far, np.log(sums) + top_far[:, None] + top_near
+        near, far, normaliser = self.tables
         first, second = contexts(classes, texts)
-        code = first * CLASSES + second
-        new = np.flatnonzero(np.bincount(code, minlength=CLASSES * CLASSES))
-        new = new[np.isnan(self.normaliser[new])]
-        for k in range(0, len(new), 4096):
-            part = new[k:k + 4096]
-            scores = self.predict(part // CLASSES, part % CLASSES) @ self.target.T + self.bias
-            top = scores.max(1)
-            self.normaliser[part] = top + np.log(np.exp(scores - top[:, None]).sum(1))
-        out = np.empty(len(classes), np.float64)
-        near, far = self.context @ self.near, self.context @ self.far
-        for k in range(0, len(classes), 1 << 16):
-            s = slice(k, k + (1 << 16))
-            guess = near[second[s]] + far[first[s]]
-            out[s] = np.einsum("ij,ij->i", guess, self.target[classes[s]]) + self.bias[classes[s]]
-        return out - self.normaliser[code]
+        return near[second, classes] + far[first, classes] - normaliser[first, second]
 
 
 def contexts(classes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +217,9 @@ class Scorer:
     def classes(self, words: pa.Array) -> np.ndarray:
         at = pc.fill_null(pc.index_in(words, value_set=self.frequent), -1).to_numpy().astype(np.int64) + 1
         rare = np.flatnonzero(at == 0)
-        at[rare] = [ending_class(w) for w in words.take(pa.array(rare)).to_pylist()]
+        endings = pc.utf8_slice_codeunits(words.take(pa.array(rare)), -3).dictionary_encode()
+        of_ending = np.array([ending_class(e) for e in endings.dictionary.to_pylist()], np.int64)
+        at[rare] = of_ending[endings.indices.to_numpy()]
         return at
 
 

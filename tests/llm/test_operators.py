@@ -316,6 +316,45 @@ def test_scores_follow_counts_and_sum_to_one(documents, nothing):
     assert language_model.score(nothing, scorer, counts).count() == 0
 
 
+def test_a_training_pass_takes_the_plain_gradient():
+    classes, texts = np.array([5, 9, 5, 9, 3, 0, 5, 0]), np.array([0, 6])
+    model = language_model.LogBilinear(np.arange(language_model.CLASSES)[::-1] ** 4.0)
+    names, noise_rows = language_model.WEIGHTS, language_model.NOISE
+    old = {n: getattr(model, n).astype(float) for n in names}
+    step = {n: np.zeros_like(x) for n, x in old.items()}
+    model.train(classes, texts, seed=4)
+    draw = np.random.default_rng(4)
+    draw.permutation(len(classes))
+    noise = draw.choice(language_model.CLASSES, noise_rows, p=model.noise_share)
+    assert len(set(noise)) < len(noise)
+    for a, b, w in zip(*language_model.contexts(classes, texts), classes):
+        before, earlier, pull = old["context"][b], old["context"][a], 0
+        guess = before @ old["near"] + earlier @ old["far"]
+        for n, right in [(w, 1), *((n, 0) for n in noise)]:
+            score = guess @ old["target"][n] + old["bias"][n] - np.log(noise_rows * model.noise_share[n])
+            error = right - 1 / (1 + np.exp(-score))
+            step["target"][n] += error * guess
+            step["bias"][n] += error
+            pull = pull + error * old["target"][n]
+        step["context"][b] += old["near"] @ pull
+        step["context"][a] += old["far"] @ pull
+        step["near"] += np.outer(before, pull)
+        step["far"] += np.outer(earlier, pull)
+    for n in names:
+        mean = step[n] / len(classes)
+        assert np.allclose(getattr(model, n), old[n] + 0.05 * mean / np.sqrt(0.01 + mean ** 2), atol=1e-5)
+
+
+def test_words_with_the_same_ending_are_classed_together(monkeypatch):
+    words = ["", "a", "ab", *(f"{k}日本語" for k in range(1_000)), "the"]
+    want = [language_model.ending_class(w) for w in words[:-1]] + [1]
+    plain, asked = language_model.ending_class, []
+    monkeypatch.setattr(language_model, "ending_class", lambda w: asked.append(w) or plain(w))
+    scorer = language_model.Scorer(None, pa.array(["the"]), None, None, 0, 0, 0, None, None)
+    assert scorer.classes(pa.array(words)).tolist() == want
+    assert len(asked) == 4
+
+
 def test_the_network_learns_from_texts_behind_a_very_long_one(spark):
     long = " ".join(f"filler{k % 7}" for k in range(2_000_100))
     rows = [(0, long)] + [(k, "left right " * 20) for k in range(1, 3_000)]
